@@ -31,3 +31,14 @@ def silver_from_source(
 ) -> dict[str, DataFrame]:
     """Each table passed through its cleansing rule, without writing anything."""
     return {n: cleanse(read_source(spark, folder, n), n, as_written=as_written) for n in names}
+
+
+class ParquetSource:
+    """Source tables kept as one Parquet file or folder per table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def read(self, name: str) -> DataFrame:
+        return read_source(self.spark, self.folder, name)

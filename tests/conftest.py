@@ -27,6 +27,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
         # An unusual zone shows that results do not depend on the session's zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .getOrCreate()
