@@ -45,8 +45,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when the folder holds at least one visible file.
 
-    Files under folders starting with ``_`` or ``.`` (uncommitted job output, sidecar
-    metadata) are not part of the table.  The listing stops at the first hit.
+    As in Spark's own file listing, names starting with ``.``, or with ``_`` unless
+    they are ``name=value`` partition folders, are not part of the table (uncommitted
+    job output, sidecar metadata).  The listing stops at the first hit.
     """
     if not path_exists(spark, path):
         return False
@@ -55,11 +56,15 @@ def has_data(spark: SparkSession, path: str) -> bool:
     files = fs.listFiles(p, True)
     while files.hasNext():
         rel = files.next().getPath().toString()[len(root) :].strip("/")
-        if not any(part.startswith(("_", ".")) for part in rel.split("/")):
+        if not any(_hidden(part) for part in rel.split("/")):
             return True
     return False
 
 
+def _hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None when there is no table (or no data) there.
 
