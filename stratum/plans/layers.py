@@ -144,10 +144,32 @@ def _append_new(layer: str, name: str, new: DataFrame, path: str, mark) -> LoadR
     return LoadReport(layer, name, rows, mark, "ok" if rows else "no_new_rows")
 
 
-def extract_incremental(spark: SparkSession, source, lake: Lake, table: str, load_ts: dt.datetime) -> LoadReport:
-    """Source → landing: append source rows changed strictly after landing's mark."""
+def extract_incremental(
+    spark: SparkSession,
+    source,
+    lake: Lake,
+    table: str,
+    load_ts: dt.datetime,
+    lookback: dt.timedelta | None = None,
+) -> LoadReport:
+    """Source → landing: append source rows changed strictly after landing's mark.
+
+    With ``lookback``, rows changed after ``mark - lookback`` are read again and
+    those not yet stored are appended too; a row is stored when landing holds a row
+    with the same key and change timestamp (one stored copy covers its repeats).
+    This picks up late rows that arrived after the mark had passed them.
+    """
     mark = _mark_of(spark, lake, "landing", table)
-    new = _restamp(with_month_key(newer_than(source.read(table), mark, spec(table).cursor)), load_ts)
+    s = spec(table)
+    if lookback is None or mark is None:
+        new = newer_than(source.read(table), mark, s.cursor)
+    else:
+        since = mark - lookback
+        stored = newer_than(lake.require(spark, "landing", table), since, s.cursor, MONTH_KEY)
+        new = newer_than(source.read(table), since, s.cursor).join(
+            stored.select(*s.keys, s.cursor).distinct(), [*s.keys, s.cursor], "left_anti"
+        )
+    new = _restamp(with_month_key(new), load_ts)
     return _append_new("landing", table, new, lake.path("landing", table), mark)
 
 
