@@ -4,7 +4,8 @@ A fact drops out with reason ``null_key`` when its first join column is NULL or
 ``-1`` sentinel, and with ``no_match`` when some join of the chain finds no row.
 Facts are first counted per first join key (a map-side partial aggregation, so a
 hot key or the sentinel collapses early), then the chain is followed with left
-joins against the current version of each dimension.
+joins against the current version of each dimension, so only distinct keys meet
+the dimensions.
 """
 
 from __future__ import annotations
@@ -58,16 +59,33 @@ CHAINS: tuple[Chain, ...] = (
 )
 
 
-def _dropouts(chain: Chain, tables: Mapping[str, DataFrame]) -> DataFrame:
-    facts = (
-        current(tables[chain.fact], chain.fact)
-        .groupBy(F.col(chain.fact_key).alias("_k0"))
+def _key_counts(fact: str, chains: list[Chain], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Facts counted per (mart, first join key), for every mart of one fact table.
+
+    Each current fact is exploded into one (mart, key) pair per mart, so all marts
+    share one deduplication of the fact table (one shuffle, reused by every
+    branch); the counting aggregates partially on the map side.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(c.mart).alias("mart"), F.col(c.fact_key).cast("bigint").alias("_k0")) for c in chains]
+    )
+    keys = sorted({c.fact_key for c in chains})
+    facts = current(tables[fact], fact).select(*keys)
+    return (
+        facts.select(F.explode(pairs).alias("_p"))
+        .select("_p.mart", "_p._k0")
+        .groupBy("mart", "_k0")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+
+
+def _dropouts(chain: Chain, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    facts = counts.where(F.col("mart") == F.lit(chain.mart)).select("_k0", "_n")
     for i, hop in enumerate(chain.hops):
         carried = F.col(hop.next) if hop.next else F.lit(True)
         dim = current(tables[hop.table], hop.table).select(
-            F.col(hop.key).alias(f"_k{i}"), carried.alias(f"_k{i + 1}")
+            F.col(hop.key).cast("bigint" if i == 0 else tables[hop.table].schema[hop.key].dataType).alias(f"_k{i}"),
+            carried.alias(f"_k{i + 1}"),
         )
         facts = facts.join(dim, f"_k{i}", "left")
     last = F.col(f"_k{len(chain.hops)}")
@@ -85,4 +103,9 @@ def _dropouts(chain: Chain, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def join_dropouts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (mart, reason) with the number of facts dropped; zero counts omitted."""
-    return reduce(DataFrame.unionByName, [_dropouts(c, tables) for c in CHAINS])
+    frames = []
+    for fact in dict.fromkeys(c.fact for c in CHAINS):
+        chains = [c for c in CHAINS if c.fact == fact]
+        counts = _key_counts(fact, chains, tables)
+        frames += [_dropouts(c, counts, tables) for c in chains]
+    return reduce(DataFrame.unionByName, frames)
