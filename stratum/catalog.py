@@ -1,4 +1,4 @@
-"""Descriptions of the twelve source tables.
+"""Descriptions of the source tables of the sales database.
 
 A table is described by data, not by SQL templates: its name, its business key,
 whether it grows with the business (and so accumulates versions of a key), and the
@@ -43,8 +43,32 @@ SOURCE_TABLES: tuple[TableSpec, ...] = (
     TableSpec("sales_salesperson", ("businessentityid",), False),
 )
 
-TABLES: dict[str, TableSpec] = {t.name: t for t in SOURCE_TABLES}
+# The rest of the sales database: currencies, rates, reasons, quotas, tax rates,
+# territory assignments, carts, special offers, stores, employees and departments.
+# No mart reads them (the employee table is optional to the employee mart), so the
+# default load set is the twelve tables above; pass ``ALL_TABLE_NAMES`` to a run
+# whose source holds all of them.
+FURTHER_TABLES: tuple[TableSpec, ...] = (
+    TableSpec("sales_countryregioncurrency", ("countryregioncode", "currencycode"), False),
+    TableSpec("sales_currency", ("currencycode",), False),
+    TableSpec("sales_currencyrate", ("currencyrateid",), True),
+    TableSpec("sales_personcreditcard", ("businessentityid", "creditcardid"), True),
+    TableSpec("sales_salesorderheadersalesreason", ("salesorderid", "salesreasonid"), True),
+    TableSpec("sales_salespersonquotahistory", ("businessentityid", "quotadate"), True),
+    TableSpec("sales_salesreason", ("salesreasonid",), False),
+    TableSpec("sales_salestaxrate", ("salestaxrateid",), False),
+    TableSpec("sales_salesterritoryhistory", ("businessentityid", "territoryid", "startdate"), True),
+    TableSpec("sales_shoppingcartitem", ("shoppingcartitemid",), True),
+    TableSpec("sales_specialoffer", ("specialofferid",), False),
+    TableSpec("sales_specialofferproduct", ("specialofferid", "productid"), False),
+    TableSpec("sales_store", ("businessentityid",), True),
+    TableSpec("humanresources_employee", ("businessentityid",), True),
+    TableSpec("humanresources_department", ("departmentid",), False),
+)
+
+TABLES: dict[str, TableSpec] = {t.name: t for t in SOURCE_TABLES + FURTHER_TABLES}
 TABLE_NAMES: tuple[str, ...] = tuple(t.name for t in SOURCE_TABLES)
+ALL_TABLE_NAMES: tuple[str, ...] = TABLE_NAMES + tuple(t.name for t in FURTHER_TABLES)
 GROWING_TABLES: tuple[str, ...] = tuple(t.name for t in SOURCE_TABLES if t.growing)
 
 

@@ -110,6 +110,41 @@ RULES: dict[str, CleansingRule] = {
         CleansingRule("sales_creditcard"),
         CleansingRule("person_countryregion"),
         CleansingRule("purchasing_shipmethod"),
+        # The rest of the sales database.
+        CleansingRule("sales_countryregioncurrency"),
+        CleansingRule("sales_currency"),
+        CleansingRule("sales_currencyrate"),
+        CleansingRule("sales_personcreditcard"),
+        CleansingRule("sales_salesorderheadersalesreason"),
+        CleansingRule("sales_salespersonquotahistory"),
+        CleansingRule("sales_salesreason"),
+        CleansingRule("sales_salestaxrate"),
+        CleansingRule(
+            "sales_salesterritoryhistory",
+            ("businessentityid", "territoryid", "startdate", "enddate", "rowguid", "modifieddate"),
+            open_ends=("enddate",),
+        ),
+        CleansingRule("sales_shoppingcartitem"),
+        CleansingRule(
+            "sales_specialoffer",
+            (
+                "specialofferid", "description", "discountpct", "type", "category",
+                "minqty", "maxqty", "startdate", "enddate", "rowguid", "modifieddate",
+            ),
+            sentinels={"maxqty": 0},
+            quoted_literals=("type",),
+        ),
+        CleansingRule("sales_specialofferproduct"),
+        CleansingRule(
+            "sales_store",
+            ("businessentityid", "name", "salespersonid", "rowguid", "modifieddate"),
+            quoted_literals=("name",),
+        ),
+        CleansingRule(
+            "humanresources_employee",
+            ("businessentityid", "nationalidnumber", "jobtitle", "gender", "hiredate", "rowguid", "modifieddate"),
+        ),
+        CleansingRule("humanresources_department"),
     )
 }
 

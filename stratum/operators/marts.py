@@ -44,6 +44,7 @@ Tables = Mapping[str, DataFrame]
 HEADER = "sales_salesorderheader"
 DETAIL = "sales_salesorderdetail"
 BRIDGE = "sales_specialofferproduct"
+EMPLOYEE = "humanresources_employee"
 ROUNDED = T.DecimalType(19, 0)
 DELAY_DAYS = 14
 
@@ -101,8 +102,9 @@ def sales_per_customer(tables: Tables) -> DataFrame:
 def sales_per_employee(tables: Tables) -> DataFrame:
     """Order count per salesperson and header timestamp.
 
-    Every salesperson counts as an employee.  The salesperson table is joined to
-    persons first, so the fact meets a dimension of at most one row per salesperson.
+    A salesperson counts when the employee table lists them too; without an employee
+    table every salesperson counts.  Salesperson, employee and person are joined
+    first, so the fact meets a dimension of at most one row per salesperson.
     """
     facts = (
         _cur(tables, HEADER)
@@ -110,6 +112,8 @@ def sales_per_employee(tables: Tables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("quantity_sales"))
     )
     salesperson = tables["sales_salesperson"].select("businessentityid")
+    if tables.get(EMPLOYEE) is not None:
+        salesperson = salesperson.join(_cur(tables, EMPLOYEE).select("businessentityid"), "businessentityid")
     person = _cur(tables, "person_person").select("businessentityid", "firstname", "lastname")
     employee = salesperson.join(person, "businessentityid")
     return facts.join(employee, "businessentityid").select(
@@ -244,18 +248,28 @@ def quantity_sales_per_product_as_written(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A gold mart: its table name, fact table, the tables it reads, and its builder."""
+    """A gold mart: its table name, fact table, the tables it reads, and its builder.
+
+    ``optional`` tables are read when the layer holds them and refine the mart.
+    """
 
     name: str
     fact: str
     reads: tuple[str, ...]
     build: Callable[[Tables], DataFrame]
+    optional: tuple[str, ...] = ()
 
 
 MARTS: tuple[Mart, ...] = (
     Mart("gold_sales_by_country", HEADER, (HEADER, "sales_salesterritory", "person_countryregion"), sales_by_country),
     Mart("gold_sales_per_customer", HEADER, (HEADER, "sales_customer", "person_person"), sales_per_customer),
-    Mart("gold_sales_per_employee", HEADER, (HEADER, "sales_salesperson", "person_person"), sales_per_employee),
+    Mart(
+        "gold_sales_per_employee",
+        HEADER,
+        (HEADER, "sales_salesperson", "person_person"),
+        sales_per_employee,
+        optional=(EMPLOYEE,),
+    ),
     Mart(
         "gold_sales_per_city_country",
         HEADER,

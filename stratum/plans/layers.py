@@ -121,10 +121,20 @@ def silver_tables(spark: SparkSession, lake: Lake, names) -> dict[str, DataFrame
     return {n: lake.require(spark, "silver", n) for n in names}
 
 
+def mart_tables(spark: SparkSession, lake: Lake, m) -> dict[str, DataFrame]:
+    """The silver tables a mart reads, plus those of its optional tables that exist."""
+    tables = silver_tables(spark, lake, m.reads)
+    for n in m.optional:
+        df = lake.read(spark, "silver", n)
+        if df is not None:
+            tables[n] = df
+    return tables
+
+
 def gold_full(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetime) -> LoadReport:
     """Silver → gold: build the mart, replacing the gold table's data and schema."""
     m = mart(name)
-    df = _restamp(m.build(silver_tables(spark, lake, m.reads)), load_ts)
+    df = _restamp(m.build(mart_tables(spark, lake, m)), load_ts)
     rows, mark = _write(df, lake.path("gold", name), "overwrite", check=False)
     return LoadReport("gold", name, rows, mark, "ok")
 
@@ -198,7 +208,7 @@ def gold_incremental(spark: SparkSession, lake: Lake, name: str, load_ts: dt.dat
     """
     m = mart(name)
     mark = _mark_of(spark, lake, "gold", name)
-    tables = silver_tables(spark, lake, m.reads)
+    tables = mart_tables(spark, lake, m)
     if newer_than(tables[m.fact], mark, CURSOR, MONTH_KEY).isEmpty():
         return LoadReport("gold", name, 0, mark, "no_new_rows")
     new = _restamp(build_mart(name, tables, facts_after=mark), load_ts)

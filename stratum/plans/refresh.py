@@ -31,7 +31,7 @@ from stratum.functions.columns import month_of, newer_than, ntz_literal
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import mart
-from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, silver_tables
+from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, mart_tables
 from stratum.sources.lake import overwrite_partitions
 
 
@@ -65,7 +65,7 @@ def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetim
     if gold is None:
         return gold_full(spark, lake, name, load_ts)
     mark = read_mark(gold)
-    tables = silver_tables(spark, lake, m.reads)
+    tables = mart_tables(spark, lake, m)
     months = affected_months(tables[m.fact], keys, mark)
     if not months:
         return LoadReport("gold", name, 0, mark, "no_new_rows")
