@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stratum.catalog import MONTH_KEY, TABLE_NAMES
 from stratum.plans import layers
 from stratum.plans.layers import Lake
-from stratum.plans.runner import MART_NAMES, report_frame, run_layer, run_layers
+from stratum.plans.runner import MART_NAMES, raise_if_failed, report_frame, run_gold_full, run_layer, run_layers
 from stratum.session import scratch_dir
 from stratum.sources.lake import overwrite_table, read_table
 from stratum.sources.source import ParquetSource
@@ -41,11 +41,15 @@ def _full_until(spark: SparkSession, source_dir: str, last_layer: str, load_ts:
         "landing": ("landing", TABLE_NAMES, lambda t: layers.extract_full(source, lake, t, load_ts)),
         "bronze": ("bronze", TABLE_NAMES, lambda t: layers.bronze_full(spark, lake, t, load_ts)),
         "silver": ("silver", TABLE_NAMES, lambda t: layers.silver_full(spark, lake, t, load_ts)),
-        "gold": ("gold", MART_NAMES, lambda m: layers.gold_full(spark, lake, m, load_ts)),
+        "gold": None,
     }
     reports = []
     for layer in layers.LAYERS:
-        reports = run_layer(*steps[layer])
+        if steps[layer] is None:
+            reports = run_gold_full(spark, lake, MART_NAMES, load_ts)
+            raise_if_failed(reports)
+        else:
+            reports = run_layer(*steps[layer])
         if layer == last_layer:
             break
     return lake, reports

@@ -49,7 +49,19 @@ ROUNDED = T.DecimalType(19, 0)
 DELAY_DAYS = 14
 
 
+class CurrentTables(dict):
+    """Tables already reduced to the current version of each key.
+
+    Marts read these as they are.  Several marts read the same growing tables (six
+    of them the order headers), so a gold layer reduces each table once, writes it,
+    and hands every mart the written copy instead of letting each mart shuffle the
+    full version history again.
+    """
+
+
 def _cur(tables: Tables, name: str) -> DataFrame:
+    if isinstance(tables, CurrentTables):
+        return tables[name]
     return current(tables[name], name)
 
 
@@ -304,7 +316,10 @@ def mart(name: str) -> Mart:
 def build_mart(name: str, tables: Tables, facts_after: dt.datetime | None = None) -> DataFrame:
     """Build a mart; with ``facts_after`` only facts newer than that mark take part."""
     m = mart(name)
+    if facts_after is None:
+        return m.build(tables)
+    if isinstance(tables, CurrentTables):
+        raise ValueError("facts_after needs the version history of the fact table, not its current rows")
     inputs = dict(tables)
-    if facts_after is not None:
-        inputs[m.fact] = newer_than(inputs[m.fact], facts_after, CURSOR, "month_key")
+    inputs[m.fact] = newer_than(inputs[m.fact], facts_after, CURSOR, "month_key")
     return m.build(inputs)

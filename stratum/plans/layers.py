@@ -17,6 +17,7 @@ partitioned by ``month_key``, in both modes and in every layer.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from stratum.functions.columns import newer_than, stamp_last_update, with_month_
 from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
-from stratum.operators.marts import build_mart, mart
+from stratum.operators.marts import CurrentTables, build_mart, mart
 from stratum.sources.lake import SchemaConflict, append_table, observed, overwrite_table, read_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
@@ -131,14 +132,59 @@ def mart_tables(spark: SparkSession, lake: Lake, m) -> dict[str, DataFrame]:
     return tables
 
 
-def gold_full(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetime) -> LoadReport:
-    """Silver → gold: build the mart, replacing the gold table's data and schema."""
+def gold_full(
+    spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetime, tables: CurrentTables | None = None
+) -> LoadReport:
+    """Silver → gold: build the mart, replacing the gold table's data and schema.
+
+    ``tables`` are current silver tables shared by several marts (``current_silver``);
+    without them the mart reads silver and reduces it to current versions itself.
+    """
     m = mart(name)
-    df = _restamp(m.build(mart_tables(spark, lake, m)), load_ts)
+    inputs = tables if tables is not None else mart_tables(spark, lake, m)
+    df = _restamp(m.build(inputs), load_ts)
     rows, mark = _write(df, lake.path("gold", name), "overwrite", check=False)
     return LoadReport("gold", name, rows, mark, "ok")
 
 
+def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurrency: int = 8) -> CurrentTables:
+    """Every silver table the marts read, growing ones reduced to current versions.
+
+    A growing table read by several marts (the order headers feed six) is reduced
+    once (one shuffle on its key) and written as Parquet under ``folder``; the marts
+    then scan only the columns they need from that copy.  Writing, rather than
+    caching, keeps the result when executors are lost.  A growing table read by one
+    mart stays a lazy reduction, so the largest table is not written an extra time.
+    Fixed reference tables are read from silver as they are.
+    """
+    readers: dict[str, int] = {}
+    for m in marts:
+        present = [n for n in m.optional if lake.read(spark, "silver", n) is not None]
+        for n in (*m.reads, *present):
+            readers[n] = readers.get(n, 0) + 1
+    out = CurrentTables()
+    shared = []
+    for n, count in readers.items():
+        df = lake.require(spark, "silver", n)
+        s = spec(n)
+        if not s.growing:
+            out[n] = df
+        elif count == 1:
+            out[n] = latest_per_key(df, list(s.keys), s.cursor)
+        else:
+            shared.append((n, latest_per_key(df, list(s.keys), s.cursor)))
+
+    def write(item) -> tuple[str, DataFrame]:
+        n, df = item
+        path = f"{folder.rstrip('/')}/{n}"
+        overwrite_table(df, path, partition_by=(), check=False)
+        return n, read_table(spark, path)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency), thread_name_prefix="current-silver") as pool:
+        out.update(pool.map(write, shared))
+    return out
+
+
 # Incremental loads ---------------------------------------------------------------
 
 

@@ -17,9 +17,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.catalog import TABLE_NAMES
-from stratum.operators.marts import MARTS
+from stratum.operators.marts import MARTS, mart
 from stratum.plans import layers
 from stratum.plans.layers import REPORT_SCHEMA, Lake, LoadReport
+from stratum.session import scratch_dir
+from stratum.sources.lake import remove_own_folder
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +70,7 @@ def run_layers(
             ("landing", tables, lambda t: layers.extract_full(source, lake, t, load_ts)),
             ("bronze", tables, lambda t: layers.bronze_full(spark, lake, t, load_ts)),
             ("silver", tables, lambda t: layers.silver_full(spark, lake, t, load_ts)),
-            ("gold", marts, lambda m: layers.gold_full(spark, lake, m, load_ts)),
+            ("gold", marts, None),
         ]
     elif mode == "incremental":
         steps = [
@@ -81,7 +83,10 @@ def run_layers(
         raise ValueError(f"unknown mode: {mode}")
     reports: list[LoadReport] = []
     for layer, names, load in steps:
-        reports.extend(run_tables(layer, names, load, concurrency))
+        if load is None:
+            reports.extend(run_gold_full(spark, lake, names, load_ts, concurrency))
+        else:
+            reports.extend(run_tables(layer, names, load, concurrency))
     for r in reports:
         log.info("%s %s: %s rows, mark %s, %s", r.layer, r.table_name, r.rows_written, r.high_water_mark, r.status)
     if raise_on_failure:
@@ -89,6 +94,27 @@ def run_layers(
     return reports
 
 
+def run_gold_full(
+    spark: SparkSession, lake: Lake, marts: Sequence[str], load_ts: dt.datetime, concurrency: int = DEFAULT_CONCURRENCY
+) -> list[LoadReport]:
+    """Full gold layer: current silver tables prepared once, then every mart from them.
+
+    The prepared tables live in a scratch folder under the checkpoint root, removed
+    when the marts are written.  If they cannot be prepared, each mart reads silver
+    itself, so a failure is still reported per mart.
+    """
+    folder = scratch_dir(spark, "current-silver")
+    try:
+        shared = layers.current_silver(spark, lake, [mart(m) for m in marts], folder, concurrency)
+    except Exception:
+        log.exception("could not prepare current silver tables; each mart reads silver itself")
+        shared = None
+    try:
+        return run_tables("gold", marts, lambda m: layers.gold_full(spark, lake, m, load_ts, shared), concurrency)
+    finally:
+        remove_own_folder(spark, folder)
+
+
 def run_layer(
     layer: str, names: Sequence[str], load: Callable[[str], LoadReport], concurrency: int = DEFAULT_CONCURRENCY
 ) -> list[LoadReport]:

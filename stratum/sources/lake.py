@@ -61,19 +61,43 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def _hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
+# Marker left in a table folder by an append that added columns.  Its name starts
+# with an underscore, so Spark's file listing never takes it for data.
+WIDENED_MARKER = "_widened"
+
+
+def is_widened(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/{WIDENED_MARKER}")
+
+
+def _mark_widened(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{WIDENED_MARKER}")
+    fs.create(p, True).close()
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None when there is no table (or no data) there.
 
-    Schema-widened tables are read with the merged schema, so older files read NULL
-    in newer columns; ``month_key`` is always read as a string.
+    A table whose files all share one schema takes it from one file footer.  Only a
+    table widened by appends (it carries the ``_widened`` marker) merges the schemas
+    of all its files, so older files read NULL in newer columns; merging reads every
+    footer, which is too costly to do for every read of a large table.  An overwrite
+    replaces the folder and with it the marker.  ``month_key`` is always a string.
     """
     if not has_data(spark, path):
         return None
-    reader = spark.read.option("mergeSchema", "true")
+    reader = spark.read.option("mergeSchema", "true" if is_widened(spark, path) else "false")
     if schema is not None:
         return reader.schema(schema).parquet(path)
     df = reader.parquet(path)
@@ -81,7 +105,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         fixed = T.StructType(
             [T.StructField(f.name, T.StringType(), True) if f.name == MONTH_KEY else f for f in df.schema.fields]
         )
-        df = spark.read.option("mergeSchema", "true").schema(fixed).parquet(path)
+        df = reader.schema(fixed).parquet(path)
     return df
 
 
@@ -157,9 +181,15 @@ def append_table(
     """Append rows, creating the table when absent; duplicates are kept."""
     spark = df.sparkSession
     existing = _check(spark, df, path, allow_new_columns)
+    widens = False
     if existing is not None:
         ordered = [c for c in existing.columns if c in df.columns]
-        df = df.select(*ordered, *[c for c in df.columns if c not in ordered])
+        added = [c for c in df.columns if c not in ordered]
+        widens = bool(added)
+        df = df.select(*ordered, *added)
+    if widens:
+        # Marked before the write: a reader that sees the new files must merge schemas.
+        _mark_widened(spark, path)
     _writer(df, partition_by, rebalance).mode("append").parquet(path)
 
 

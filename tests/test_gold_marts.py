@@ -23,3 +23,21 @@ def test_mart_matches_reference_sql(spark, request, name, folder_fixture):
     got = getattr(gold, name)(spark, folder)
     want = duck(folder).sql(reference_sql(name)).fetchall()
     assert_same_rows(got, want)
+
+
+def test_full_gold_layer_matches_marts_built_from_source(spark, odd):
+    """Gold written by the full runner (current tables shared by the marts) equals each mart."""
+    import datetime as dt
+
+    from stratum.operators.marts import MARTS
+    from stratum.plans.layers import Lake
+    from stratum.plans.runner import run_layers
+    from stratum.session import scratch_dir
+    from stratum.sources.source import ParquetSource, silver_from_source
+
+    lake = Lake(scratch_dir(spark, "test-lake"))
+    run_layers(spark, ParquetSource(spark, odd), lake, dt.datetime(2025, 1, 1), mode="full")
+    for m in MARTS:
+        written = lake.require(spark, "gold", m.name).drop("last_update", "month_key")
+        expected = m.build(silver_from_source(spark, odd, m.reads))
+        assert_same_rows(written.select(*expected.columns), [tuple(r) for r in expected.collect()])
