@@ -258,11 +258,19 @@ def quantity_sales_per_product_as_written(tables: Tables) -> DataFrame:
     )
 
 
+# One step from a table to a dimension: (column of the previous table, dimension
+# table, key column of the dimension).
+Hop = tuple[str, str, str]
+
+
 @dataclass(frozen=True)
 class Mart:
     """A gold mart: its table name, fact table, the tables it reads, and its builder.
 
     ``optional`` tables are read when the layer holds them and refine the mart.
+    ``links`` are the join paths from the fact to each dimension table, one path
+    per dimension; a refresh follows them back from changed dimension rows to the
+    facts whose groups those rows change.
     """
 
     name: str
@@ -270,36 +278,72 @@ class Mart:
     reads: tuple[str, ...]
     build: Callable[[Tables], DataFrame]
     optional: tuple[str, ...] = ()
+    links: tuple[tuple[Hop, ...], ...] = ()
+
 
+_TERRITORY: Hop = ("territoryid", "sales_salesterritory", "territoryid")
+_ADDRESS: Hop = ("shiptoaddressid", "person_address", "addressid")
+_STATE: Hop = ("stateprovinceid", "person_stateprovince", "stateprovinceid")
+_CUSTOMER: Hop = ("customerid", "sales_customer", "customerid")
 
 MARTS: tuple[Mart, ...] = (
-    Mart("gold_sales_by_country", HEADER, (HEADER, "sales_salesterritory", "person_countryregion"), sales_by_country),
-    Mart("gold_sales_per_customer", HEADER, (HEADER, "sales_customer", "person_person"), sales_per_customer),
+    Mart(
+        "gold_sales_by_country",
+        HEADER,
+        (HEADER, "sales_salesterritory", "person_countryregion"),
+        sales_by_country,
+        links=((_TERRITORY,), (_TERRITORY, ("countryregioncode", "person_countryregion", "countryregioncode"))),
+    ),
+    Mart(
+        "gold_sales_per_customer",
+        HEADER,
+        (HEADER, "sales_customer", "person_person"),
+        sales_per_customer,
+        links=((_CUSTOMER,), (_CUSTOMER, ("personid", "person_person", "businessentityid"))),
+    ),
     Mart(
         "gold_sales_per_employee",
         HEADER,
         (HEADER, "sales_salesperson", "person_person"),
         sales_per_employee,
         optional=(EMPLOYEE,),
+        links=(
+            (("salespersonid", "sales_salesperson", "businessentityid"),),
+            (("salespersonid", "person_person", "businessentityid"),),
+            (("salespersonid", EMPLOYEE, "businessentityid"),),
+        ),
     ),
     Mart(
         "gold_sales_per_city_country",
         HEADER,
         (HEADER, "person_address", "person_stateprovince", "person_countryregion"),
         sales_per_city_country,
+        links=(
+            (_ADDRESS,),
+            (_ADDRESS, _STATE),
+            (_ADDRESS, _STATE, ("countryregioncode", "person_countryregion", "countryregioncode")),
+        ),
     ),
     Mart(
         "gold_quantity_sales_per_ship_method",
         HEADER,
         (HEADER, "purchasing_shipmethod"),
         quantity_sales_per_ship_method,
+        links=((("shipmethodid", "purchasing_shipmethod", "shipmethodid"),),),
+    ),
+    Mart(
+        "gold_sales_per_card_type",
+        HEADER,
+        (HEADER, "sales_creditcard"),
+        sales_per_card_type,
+        links=((("creditcardid", "sales_creditcard", "creditcardid"),),),
     ),
-    Mart("gold_sales_per_card_type", HEADER, (HEADER, "sales_creditcard"), sales_per_card_type),
     Mart(
         "gold_quantity_sales_per_product",
         DETAIL,
         (DETAIL, "production_product"),
         quantity_sales_per_product,
+        links=((("productid", "production_product", "productid"),),),
     ),
 )
 

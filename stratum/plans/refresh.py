@@ -14,9 +14,15 @@ group an updated or new fact enters or leaves, by month:
 4. The mart is built from those facts and the full dimensions, and the affected
    month partitions of the gold table are replaced (dynamic partition overwrite).
 
+Dimension rows change groups too: a customer that arrives after its orders, a
+person whose name changed, a product added late.  Every dimension row loaded into
+silver after the gold table was last written (its ``last_update`` is later than
+gold's) is followed back along the mart's join paths to the fact values that reach
+it, and the months of those facts are refreshed as well.  Following a path is a
+semi join per step on a small set of changed keys.
+
 Dynamic overwrite cannot empty a month that has no rows left; in that case the
-whole mart is rebuilt instead.  A change in a dimension table also needs a full
-rebuild (``gold_full``).
+whole mart is rebuilt instead.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.catalog import CURSOR, MONTH_KEY, spec
+from stratum.catalog import CURSOR, LAST_UPDATE, MONTH_KEY, spec
 from stratum.functions.columns import month_of, newer_than, ntz_literal
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
@@ -49,6 +55,45 @@ def affected_months(facts: DataFrame, keys: list[str], mark: dt.datetime | None)
     return sorted(r.m for r in months.distinct().collect() if r.m is not None)
 
 
+def _changed_keys(tables, link, after_micros: int) -> tuple[str, DataFrame] | None:
+    """Fact column and its values that reach a dimension row loaded after the stamp."""
+    col, table, key = link[-1]
+    if tables.get(table) is None:
+        return None
+    after = F.timestamp_micros(F.lit(after_micros))
+    keys = tables[table].where(F.col(LAST_UPDATE) > after).select(F.col(key).alias("_k")).distinct()
+    for i in range(len(link) - 2, -1, -1):
+        _, prev_table, prev_key = link[i]
+        via = link[i + 1][0]
+        keys = (
+            tables[prev_table]
+            .join(keys, F.col(via) == F.col("_k"), "left_semi")
+            .select(F.col(prev_key).alias("_k"))
+            .distinct()
+        )
+    return link[0][0], keys
+
+
+def dimension_months(tables, links, fact: str, after_micros: int | None) -> list[str]:
+    """Months of fact versions that reach a dimension row loaded after the stamp."""
+    if after_micros is None:
+        return []
+    parts = []
+    for link in links:
+        found = _changed_keys(tables, link, after_micros)
+        if found is None:
+            continue
+        col, keys = found
+        facts = tables[fact].select(col, MONTH_KEY)
+        parts.append(facts.join(keys.withColumnRenamed("_k", col), col, "left_semi").select(F.col(MONTH_KEY).alias("m")))
+    if not parts:
+        return []
+    months = parts[0]
+    for p in parts[1:]:
+        months = months.unionByName(p)
+    return sorted(r.m for r in months.distinct().collect() if r.m is not None)
+
+
 def current_facts_in_months(facts: DataFrame, keys: list[str], months: list[str]) -> DataFrame:
     """Current versions of facts whose current timestamp lies in ``months``."""
     earliest = min(months)
@@ -65,8 +110,11 @@ def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetim
     if gold is None:
         return gold_full(spark, lake, name, load_ts)
     mark = read_mark(gold)
+    built_at = gold.agg(F.unix_micros(F.max(LAST_UPDATE))).first()[0]
     tables = mart_tables(spark, lake, m)
-    months = affected_months(tables[m.fact], keys, mark)
+    months = sorted(
+        set(affected_months(tables[m.fact], keys, mark)) | set(dimension_months(tables, m.links, m.fact, built_at))
+    )
     if not months:
         return LoadReport("gold", name, 0, mark, "no_new_rows")
     inputs = dict(tables)
