@@ -26,6 +26,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str = CURSOR) -
 
 
 def current(df: DataFrame, table: str) -> DataFrame:
-    """Current state of a source table; fixed reference tables are returned as they are."""
+    """Current state of a source table.
+
+    Fixed reference tables are reduced too: they rarely change, but when a row does,
+    an incremental load appends its new version beside the old one.  They are small,
+    so the reduction is one small shuffle.
+    """
     s = spec(table)
-    return latest_per_key(df, s.keys, s.cursor) if s.growing else df
+    return latest_per_key(df, s.keys, s.cursor)

@@ -1,7 +1,7 @@
 """The seven gold sales marts.
 
 Each mart is a function of silver tables (a mapping of table name to frame).  It
-first reduces every growing table to the current version of each key, then joins
+first reduces every table to the current version of each key, then joins
 the fact to its dimension chain with inner joins and aggregates.  One output row
 per entity **and fact timestamp** (``modifieddate`` of the fact is a grouping key).
 
@@ -77,8 +77,8 @@ def _name_of(first: str, last: str) -> F.Column:
 def sales_by_country(tables: Tables) -> DataFrame:
     """Orders and rounded sales per country name and header timestamp."""
     header = _cur(tables, HEADER).select("territoryid", "subtotal", CURSOR)
-    territory = tables["sales_salesterritory"].select("territoryid", "countryregioncode")
-    country = tables["person_countryregion"].select("countryregioncode", F.col("name").alias("_country"))
+    territory = _cur(tables, "sales_salesterritory").select("territoryid", "countryregioncode")
+    country = _cur(tables, "person_countryregion").select("countryregioncode", F.col("name").alias("_country"))
     return (
         header.join(territory, "territoryid")
         .join(country, "countryregioncode")
@@ -123,7 +123,7 @@ def sales_per_employee(tables: Tables) -> DataFrame:
         .groupBy(F.col("salespersonid").alias("businessentityid"), CURSOR)
         .agg(F.count(F.lit(1)).alias("quantity_sales"))
     )
-    salesperson = tables["sales_salesperson"].select("businessentityid")
+    salesperson = _cur(tables, "sales_salesperson").select("businessentityid")
     if tables.get(EMPLOYEE) is not None:
         salesperson = salesperson.join(_cur(tables, EMPLOYEE).select("businessentityid"), "businessentityid")
     person = _cur(tables, "person_person").select("businessentityid", "firstname", "lastname")
@@ -144,8 +144,8 @@ def sales_per_city_country(tables: Tables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("subtotal").alias("_sum"))
     )
     address = _cur(tables, "person_address").select("addressid", "stateprovinceid", "city")
-    state = tables["person_stateprovince"].select("stateprovinceid", "countryregioncode")
-    country = tables["person_countryregion"].select("countryregioncode", F.col("name").alias("_country"))
+    state = _cur(tables, "person_stateprovince").select("stateprovinceid", "countryregioncode")
+    country = _cur(tables, "person_countryregion").select("countryregioncode", F.col("name").alias("_country"))
     place = address.join(state, "stateprovinceid").join(country, "countryregioncode")
     return (
         facts.join(place, "addressid")
@@ -168,7 +168,7 @@ def quantity_sales_per_ship_method(tables: Tables, delay_days: float = DELAY_DAY
     ``delay_days`` is not delayed, one second more is.
     """
     header = _cur(tables, HEADER).select("shipmethodid", "orderdate", "duedate", CURSOR)
-    method = tables["purchasing_shipmethod"].select("shipmethodid", "name", "shipbase", "shiprate")
+    method = _cur(tables, "purchasing_shipmethod").select("shipmethodid", "name", "shipbase", "shiprate")
     return (
         header.join(method, "shipmethodid")
         .groupBy("name", "shipbase", "shiprate", CURSOR)
@@ -219,7 +219,7 @@ def quantity_sales_per_product(tables: Tables) -> DataFrame:
     the product lookup, which keeps the hot product's lines on the map side.
     """
     facts = _line_facts(tables, F.count_if(F.col("specialofferid") != 1))
-    product = tables["production_product"].select("productid", "name")
+    product = _cur(tables, "production_product").select("productid", "name")
     return facts.join(product, "productid").select(
         F.col("productid").alias("product_id"),
         full_upper("name").alias("product_name"),

@@ -154,8 +154,8 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
     once (one shuffle on its key) and written as Parquet under ``folder``; the marts
     then scan only the columns they need from that copy.  Writing, rather than
     caching, keeps the result when executors are lost.  A growing table read by one
-    mart stays a lazy reduction, so the largest table is not written an extra time.
-    Fixed reference tables are read from silver as they are.
+    mart stays a lazy reduction, so the largest table is not written an extra time,
+    and so do the small fixed reference tables.
     """
     readers: dict[str, int] = {}
     for m in marts:
@@ -167,9 +167,7 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
     for n, count in readers.items():
         df = lake.require(spark, "silver", n)
         s = spec(n)
-        if not s.growing:
-            out[n] = df
-        elif count == 1:
+        if not s.growing or count == 1:
             out[n] = latest_per_key(df, list(s.keys), s.cursor)
         else:
             shared.append((n, latest_per_key(df, list(s.keys), s.cursor)))

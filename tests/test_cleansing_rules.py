@@ -124,7 +124,7 @@ def test_employee_table_limits_the_employee_mart(spark):
         [(1, 279, t0), (2, 279, t0), (3, 280, t0), (3, 280, t1), (4, -1, t0), (5, 281, t1)],
         "salesorderid BIGINT, salespersonid BIGINT, modifieddate TIMESTAMP_NTZ",
     )
-    salesperson = spark.createDataFrame([(279,), (280,), (281,)], "businessentityid BIGINT")
+    salesperson = spark.createDataFrame([(279, t0), (280, t0), (281, t0)], "businessentityid BIGINT, modifieddate TIMESTAMP_NTZ")
     person = spark.createDataFrame(
         [(279, "Ann", "Lee", t0), (280, "Bo", None, t0), (281, "Cy", "Ng", t0), (281, "Cy", "Ngo", t1)],
         "businessentityid BIGINT, firstname STRING, lastname STRING, modifieddate TIMESTAMP_NTZ",

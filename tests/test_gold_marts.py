@@ -41,3 +41,28 @@ def test_full_gold_layer_matches_marts_built_from_source(spark, odd):
         written = lake.require(spark, "gold", m.name).drop("last_update", "month_key")
         expected = m.build(silver_from_source(spark, odd, m.reads))
         assert_same_rows(written.select(*expected.columns), [tuple(r) for r in expected.collect()])
+
+
+def test_changed_reference_row_counts_once_under_its_newest_version(spark):
+    """A territory moved to another country arrives as a second version; orders count once."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from stratum.operators.marts import sales_by_country
+
+    t0, t1 = dt.datetime(2022, 1, 1), dt.datetime(2022, 6, 1)
+    header = spark.createDataFrame(
+        [(1, 1, Decimal("10.40"), t0), (2, 1, Decimal("5.20"), t0), (3, 2, Decimal("1.00"), t0), (4, None, Decimal("2.00"), t0)],
+        "salesorderid BIGINT, territoryid INT, subtotal DECIMAL(10,2), modifieddate TIMESTAMP_NTZ",
+    )
+    territory = spark.createDataFrame(
+        [(1, "AA", t0), (1, "BB", t1), (2, "AA", t0), (2, "AA", t0)],
+        "territoryid INT, countryregioncode STRING, modifieddate TIMESTAMP_NTZ",
+    )
+    country = spark.createDataFrame(
+        [("AA", "Avalon", t0), ("BB", "Brisa", t0), ("BB", "Brisa Nova", t1)],
+        "countryregioncode STRING, name STRING, modifieddate TIMESTAMP_NTZ",
+    )
+    tables = {"sales_salesorderheader": header, "sales_salesterritory": territory, "person_countryregion": country}
+    got = {tuple(r) for r in sales_by_country(tables).collect()}
+    assert got == {("BRISA NOVA", 2, Decimal("16"), t0), ("AVALON", 1, Decimal("1"), t0)}
