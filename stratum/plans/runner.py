@@ -20,6 +20,7 @@ from stratum.catalog import TABLE_NAMES
 from stratum.operators.marts import MARTS, mart
 from stratum.plans import layers
 from stratum.plans.layers import REPORT_SCHEMA, Lake, LoadReport
+from stratum.plans.refresh import refresh_mart
 from stratum.session import scratch_dir
 from stratum.sources.lake import remove_own_folder
 
@@ -64,7 +65,13 @@ def run_layers(
     concurrency: int = DEFAULT_CONCURRENCY,
     raise_on_failure: bool = True,
 ) -> list[LoadReport]:
-    """Landing, bronze, silver and gold loads in that order, in ``full`` or ``incremental`` mode."""
+    """Landing, bronze, silver and gold loads in that order.
+
+    ``full`` replaces every table; ``incremental`` appends rows newer than each
+    table's mark, gold included; ``refresh`` loads the first three layers
+    incrementally and then recomputes the gold months that new or updated facts,
+    or newly loaded dimension rows, change.
+    """
     if mode == "full":
         steps = [
             ("landing", tables, lambda t: layers.extract_full(source, lake, t, load_ts)),
@@ -79,6 +86,13 @@ def run_layers(
             ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts)),
             ("gold", marts, lambda m: layers.gold_incremental(spark, lake, m, load_ts)),
         ]
+    elif mode == "refresh":
+        steps = [
+            ("landing", tables, lambda t: layers.extract_incremental(spark, source, lake, t, load_ts)),
+            ("bronze", tables, lambda t: layers.bronze_incremental(spark, lake, t, load_ts)),
+            ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts)),
+            ("gold", marts, lambda m: refresh_mart(spark, lake, m, load_ts)),
+        ]
     else:
         raise ValueError(f"unknown mode: {mode}")
     reports: list[LoadReport] = []
