@@ -61,4 +61,4 @@ def stream_upsert_latest_orders(spark: SparkSession, source_dir: str) -> DataFra
     """Order versions streamed and merged per batch into a newest-version-per-order table."""
     root = scratch_dir(spark, "stream-upsert")
     sink = latest_orders(spark, source_dir, f"{root}/latest_orders", f"{root}/_checkpoint")
-    return sink.table.read()
+    return sink.read()

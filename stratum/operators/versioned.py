@@ -71,6 +71,14 @@ class VersionedTable:
             .orderBy(F.col("version").desc())
         )
 
+    def data_versions(self, version: int | None = None) -> list[int]:
+        """The written versions whose data make up ``version`` (default: the newest)."""
+        rows = self._history_rows()
+        if not rows:
+            return []
+        entry = rows[-1] if version is None else self._entry(version)
+        return list(entry.snapshot)
+
     def latest_version(self) -> int | None:
         rows = self._history_rows()
         return rows[-1].version if rows else None

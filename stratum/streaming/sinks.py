@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.upsert import upsert_latest
+from stratum.operators.latest import latest_per_key
 from stratum.operators.versioned import VersionedTable
 from stratum.sources.lake import read_table
 
@@ -50,29 +50,47 @@ class BatchFolderSink:
 
 
 class LatestVersionSink:
-    """Merges each micro-batch into a versioned table holding the newest row per key.
-
-    A batch row replaces the stored row only when its ``order_by`` value is greater;
-    late and repeated rows change nothing.  The id of the last applied batch is kept
-    in the table's properties, so a replayed batch is skipped (and would change
-    nothing if applied again).
+    """Keeps the newest row per key of a stream in a versioned table, merged on read.
+
+    Each micro-batch is reduced to its newest row per key and appended as a new
+    table version, so a batch costs a write of the batch however large the table
+    grows; rewriting the table on every batch would not hold up.  ``read`` resolves
+    the newest row per key over the stored rows: one shuffle on the key, with a
+    partial group limit on the map side, so a key updated in every batch still
+    leaves each map task as one row.  A row older than the stored one never wins,
+    so late and repeated rows change nothing.
+
+    Every ``compact_every`` batches the resolved rows are written back as one version
+    (the older versions stay in the history), which keeps the rows a read scans
+    close to one per key.  The id of the last applied batch is kept in the table's
+    properties, so a replayed batch is skipped; applying it again would not change
+    the read either.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_by: str):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], order_by: str, compact_every: int | None = 50
+    ):
         self.table = VersionedTable(spark, path)
         self.keys = list(keys)
         self.order_by = order_by
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         done = self.table.properties().get(APPLIED_BATCH)
         if done is not None and batch_id <= int(done):
             return
-        marker = {APPLIED_BATCH: str(batch_id)}
-        if self.table.latest_version() is None:
-            merged = upsert_latest(batch.limit(0), batch, self.keys, self.order_by)
-        else:
-            merged = upsert_latest(self.table.read(), batch, self.keys, self.order_by)
-        self.table.write(merged, mode="overwrite", properties=marker, operation="merge")
+        newest = latest_per_key(batch, self.keys, self.order_by)
+        self.table.write(newest, mode="append", properties={APPLIED_BATCH: str(batch_id)}, operation="merge")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        """The newest stored row of each key."""
+        return latest_per_key(self.table.read(), self.keys, self.order_by)
+
+    def compact(self) -> int:
+        """Write the resolved rows as a single new version; returns that version."""
+        return self.table.write(self.read(), mode="overwrite", operation="compact")
 
 
 def stamped_batches(writer: BatchWriter, column: str = "last_update") -> BatchWriter:

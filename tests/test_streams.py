@@ -41,9 +41,37 @@ def test_silver_stream_restart_adds_nothing(spark, sf001):
 def test_upsert_stream_replay_changes_nothing(spark, sf001):
     root = fresh()
     sink = streams.latest_orders(spark, sf001, f"{root}/latest", f"{root}/_checkpoint")
-    before = sorted(tuple(r) for r in sink.table.read().collect())
+    before = sorted(tuple(r) for r in sink.read().collect())
     version = sink.table.latest_version()
     frame = read_source(spark, sf001, "sales_salesorderheader").select(*streams.LATEST_COLUMNS)
     sink(frame, 0)
     assert sink.table.latest_version() == version
-    assert sorted(tuple(r) for r in sink.table.read().collect()) == before
+    assert sorted(tuple(r) for r in sink.read().collect()) == before
+
+
+def test_latest_version_sink_appends_batches_and_compacts(spark):
+    import datetime as dt
+
+    from stratum.streaming.sinks import LatestVersionSink
+
+    t = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    batches = [
+        [(1, "new", t[0]), (2, "new", t[0]), (2, "new", t[0])],
+        [(1, "paid", t[2]), (3, "new", t[1]), (2, "late", t[0])],
+        [(1, "late", t[1]), (4, None, t[3]), (3, "paid", t[4])],
+    ]
+    schema = "orderid BIGINT, status STRING, modifieddate TIMESTAMP_NTZ"
+    sink = LatestVersionSink(spark, fresh() + "/latest", ["orderid"], "modifieddate", compact_every=2)
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), i)
+        if i == 1:
+            # The second batch triggers a compaction: one data version holds every key once.
+            assert len(sink.table.data_versions()) == 1
+            assert sink.table.read().count() == 3
+    newest = {}
+    for rows in batches:
+        for k, status, ts in rows:
+            if k not in newest or ts > newest[k][2]:
+                newest[k] = (k, status, ts)
+    assert sorted(tuple(r) for r in sink.read().collect()) == sorted(newest.values())
+    assert len(sink.table.data_versions()) == 2
