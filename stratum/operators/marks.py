@@ -61,15 +61,17 @@ def pending_rows(tables: Mapping[str, DataFrame], mark: dt.datetime | None, curs
     return _union(frames)
 
 
-def read_mark(df: DataFrame, cursor: str = CURSOR) -> dt.datetime | None:
+def read_mark(df: DataFrame, cursor: str = CURSOR, newest_month: str | None = None) -> dt.datetime | None:
     """The mark as a Python value, for use as a literal in the next filter.
 
-    On a month-partitioned table only the newest month partition is scanned: the
-    partition listing is known to the driver, and the greatest timestamp must lie in
-    the greatest month.
+    On a month-partitioned table only the newest month partition is scanned, since
+    the greatest timestamp must lie in the greatest month.  Callers that know the
+    table's folder pass ``newest_month`` from a listing of its month folders
+    (``stratum.sources.lake.newest_partition``); otherwise it is taken from the
+    frame's file list.
     """
     if MONTH_KEY in df.columns:
-        newest = latest_month(df)
+        newest = newest_month or latest_month(df)
         if newest is None:
             return None
         df = df.where(F.col(MONTH_KEY) == F.lit(newest))

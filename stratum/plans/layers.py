@@ -28,7 +28,7 @@ from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import CurrentTables, build_mart, mart
-from stratum.sources.lake import SchemaConflict, append_table, observed, overwrite_table, read_table
+from stratum.sources.lake import SchemaConflict, append_table, newest_partition, observed, overwrite_table, read_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
 
@@ -188,7 +188,9 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
 
 def _mark_of(spark: SparkSession, lake: Lake, layer: str, name: str) -> dt.datetime | None:
     target = lake.read(spark, layer, name)
-    return None if target is None else read_mark(target)
+    if target is None:
+        return None
+    return read_mark(target, newest_month=newest_partition(spark, lake.path(layer, name)))
 
 
 def _append_new(layer: str, name: str, new: DataFrame, path: str, mark) -> LoadReport:

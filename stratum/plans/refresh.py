@@ -38,7 +38,7 @@ from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import mart
 from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, mart_tables
-from stratum.sources.lake import overwrite_partitions
+from stratum.sources.lake import newest_partition, overwrite_partitions
 
 
 def affected_months(facts: DataFrame, keys: list[str], mark: dt.datetime | None) -> list[str]:
@@ -109,7 +109,7 @@ def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetim
     gold = lake.read(spark, "gold", name)
     if gold is None:
         return gold_full(spark, lake, name, load_ts)
-    mark = read_mark(gold)
+    mark = read_mark(gold, newest_month=newest_partition(spark, lake.path("gold", name)))
     built_at = gold.agg(F.unix_micros(F.max(LAST_UPDATE))).first()[0]
     tables = mart_tables(spark, lake, m)
     months = sorted(

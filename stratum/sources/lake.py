@@ -19,6 +19,7 @@ readers never see them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,27 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) -> str | None:
+    """Greatest value of a table's top-level partition folders that hold data.
+
+    One listing of the table folder (one entry per month), then a data check of the
+    newest folders until one has a visible file; no file of the table is listed.
+    None when the table has no such folders.
+    """
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    prefix = f"{column}="
+    values = sorted(
+        (st.getPath().getName()[len(prefix) :] for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix)),
+        reverse=True,
+    )
+    for v in values:
+        if has_data(spark, f"{path.rstrip('/')}/{prefix}{v}"):
+            return unquote(v)
+    return None
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
     fs, p = _fs_path(spark, path)

@@ -43,3 +43,23 @@ def test_plain_append_keeps_one_schema_and_month_key_text(spark):
     assert not is_widened(spark, path)
     assert dict(df.dtypes)["month_key"] == "string"
     assert df.count() == 4
+
+
+def test_newest_partition_skips_folders_without_visible_data(spark):
+    from stratum.operators.marks import read_mark
+    from stratum.sources.lake import newest_partition
+
+    path = _folder()
+    assert newest_partition(spark, path) is None
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(2023, 1, 5), "2023-01"), (2, dt.datetime(2023, 2, 7, 12), "2023-02"), (3, dt.datetime(2023, 2, 1), "2023-02")],
+        "id BIGINT, modifieddate TIMESTAMP_NTZ, month_key STRING",
+    )
+    append_table(rows, path)
+    # A newer month holding only an uncommitted attempt's files is not part of the table.
+    later = spark.createDataFrame([(4, dt.datetime(2023, 3, 1))], "id BIGINT, modifieddate TIMESTAMP_NTZ")
+    later.write.parquet(f"{path}/month_key=2023-03/_temporary/0/attempt_0")
+    assert newest_partition(spark, path) == "2023-02"
+    table = read_table(spark, path)
+    assert read_mark(table, newest_month=newest_partition(spark, path)) == dt.datetime(2023, 2, 7, 12)
+    assert read_mark(table) == dt.datetime(2023, 2, 7, 12)
