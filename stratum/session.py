@@ -16,7 +16,8 @@ _local_roots: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session has none (a
+    It is read from ``spark.checkpoint.dir``, or else from the folder the application
+    gave ``SparkContext.setCheckpointDir``.  Only when the session has neither (a
     local test session) is a folder of our own created and set as the checkpoint
     folder of the session.
     """
@@ -24,6 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     app = spark.sparkContext.applicationId
+    given = spark.sparkContext.getCheckpointDir()
+    if given and given != _local_roots.get(app):
+        # Spark adds a per-application sub-folder to the given folder; use its parent.
+        return given.rstrip("/").rsplit("/", 1)[0]
     if app not in _local_roots:
         _local_roots[app] = tempfile.mkdtemp(prefix="stratum-checkpoints-")
         spark.sparkContext.setCheckpointDir(_local_roots[app])
