@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.sources.lake import SchemaConflict, has_data, observed, schema_conflicts
+from stratum.sources.lake import SchemaConflict, fs_path, has_data, observed, schema_conflicts
 
 VERSION = "_version"
 HISTORY_SCHEMA = T.StructType(
@@ -56,10 +56,38 @@ class VersionedTable:
 
     # History ---------------------------------------------------------------------
 
-    def _history_rows(self) -> list:
-        if not has_data(self.spark, self.history_path):
+    def _entry_path(self, version: int) -> str:
+        return f"{self.history_path}/v={version:020d}"
+
+    def _versions(self) -> list[int]:
+        """Committed version numbers, ascending.
+
+        One listing of the history folder (folder names only; no file is read).  Only
+        the newest folder can hold a commit that died half way, since the next write
+        reuses its number, so only the newest folders are checked for data.
+        """
+        fs, p = fs_path(self.spark, self.history_path)
+        if not fs.exists(p):
+            return []
+        found = sorted(
+            int(name[2:])
+            for name in (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+            if name.startswith("v=") and name[2:].isdigit()
+        )
+        while found and not has_data(self.spark, self._entry_path(found[-1])):
+            found.pop()
+        return found
+
+    def _read_entries(self, versions: Sequence[int]) -> list:
+        """History rows of the given committed versions, ascending."""
+        if not versions:
             return []
-        return sorted(self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).collect(), key=lambda r: r.version)
+        paths = [self._entry_path(v) for v in versions]
+        return sorted(self.spark.read.schema(HISTORY_SCHEMA).parquet(*paths).collect(), key=lambda r: r.version)
+
+    def _latest(self):
+        versions = self._versions()
+        return self._read_entries(versions[-1:])[0] if versions else None
 
     def history(self) -> DataFrame:
         """One row per write, newest first: version, operation, num_rows, written_at."""
@@ -73,21 +101,17 @@ class VersionedTable:
 
     def data_versions(self, version: int | None = None) -> list[int]:
         """The written versions whose data make up ``version`` (default: the newest)."""
-        rows = self._history_rows()
-        if not rows:
-            return []
-        entry = rows[-1] if version is None else self._entry(version)
-        return list(entry.snapshot)
+        entry = self._latest() if version is None else self._entry(version)
+        return [] if entry is None else list(entry.snapshot)
 
     def latest_version(self) -> int | None:
-        rows = self._history_rows()
-        return rows[-1].version if rows else None
+        versions = self._versions()
+        return versions[-1] if versions else None
 
     def _entry(self, version: int):
-        for r in self._history_rows():
-            if r.version == version:
-                return r
-        raise VersionNotFound(f"{self.path} has no version {version}")
+        if version not in self._versions():
+            raise VersionNotFound(f"{self.path} has no version {version}")
+        return self._read_entries([version])[0]
 
     def _commit(self, version, operation, num_rows, snapshot, properties, schema_json) -> None:
         row = (version, operation, num_rows, dt.datetime.now(), list(snapshot), dict(properties), schema_json)
@@ -111,19 +135,21 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current table (as of the newest version)."""
-        rows = self._history_rows()
-        if not rows:
+        latest = self._latest()
+        if latest is None:
             raise VersionNotFound(f"no table at {self.path}")
-        return self._read_snapshot(rows[-1])
+        return self._read_snapshot(latest)
 
     def properties(self) -> dict[str, str]:
-        rows = self._history_rows()
-        return dict(rows[-1].properties) if rows else {}
+        latest = self._latest()
+        return dict(latest.properties) if latest is not None else {}
 
     def property_rows(self, key: str | None = None) -> DataFrame:
         """The table's property map as key/value rows, optionally only one (case-sensitive) key."""
         latest = self.latest_version()
-        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).where(F.col("version") == latest)
+        if latest is None:
+            raise VersionNotFound(f"no table at {self.path}")
+        hist = self.spark.read.schema(HISTORY_SCHEMA).parquet(self._entry_path(latest))
         kv = hist.select(F.explode("properties").alias("key", "value"))
         return kv if key is None else kv.where(F.col("key") == F.lit(key))
 
@@ -140,8 +166,7 @@ class VersionedTable:
         """Write ``df`` as the next version (``append`` or ``overwrite``); returns the version."""
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unknown mode: {mode}")
-        rows = self._history_rows()
-        last = rows[-1] if rows else None
+        last = self._latest()
         schema = df.schema
         if last is not None:
             old = T.StructType.fromJson(json.loads(last.schema))
@@ -165,11 +190,10 @@ class VersionedTable:
     def restore(self, version: int) -> int:
         """Make the content of ``version`` current again, as a new version; history is kept."""
         target = self._entry(version)
-        rows = self._history_rows()
-        new_version = rows[-1].version + 1
-        by_version = {r.version: r for r in rows}
-        num_rows = sum(by_version[v].num_rows for v in target.snapshot)
-        self._commit(new_version, "restore", num_rows, target.snapshot, rows[-1].properties, target.schema)
+        latest = self._latest()
+        new_version = latest.version + 1
+        num_rows = sum(r.num_rows for r in self._read_entries(list(target.snapshot)))
+        self._commit(new_version, "restore", num_rows, target.snapshot, latest.properties, target.schema)
         return new_version
 
     # Change feed -----------------------------------------------------------------
@@ -183,11 +207,13 @@ class VersionedTable:
         ``update_preimage`` and an ``update_postimage`` row; unchanged keys give
         nothing.  Without keys, the multiset difference gives inserts and deletes.
         """
-        rows = self._history_rows()
-        if not rows:
+        versions = self._versions()
+        if not versions:
             raise VersionNotFound(f"no table at {self.path}")
-        if starting_version not in {r.version for r in rows}:
+        if starting_version not in versions:
             raise VersionNotFound(f"{self.path} has no version {starting_version}")
+        # The version before the start is the base of the first comparison.
+        rows = self._read_entries([v for v in versions if v >= starting_version - 1])
         frames = []
         previous = None
         for r in rows:

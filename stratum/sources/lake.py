@@ -32,14 +32,14 @@ class SchemaConflict(ValueError):
     """New data does not fit the schema of the table it is written to."""
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -52,7 +52,7 @@ def has_data(spark: SparkSession, path: str) -> bool:
     """
     if not path_exists(spark, path):
         return False
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     root = fs.makeQualified(p).toString().rstrip("/")
     files = fs.listFiles(p, True)
     while files.hasNext():
@@ -69,7 +69,7 @@ def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) ->
     newest folders until one has a visible file; no file of the table is listed.
     None when the table has no such folders.
     """
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return None
     prefix = f"{column}="
@@ -85,7 +85,7 @@ def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) ->
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -104,7 +104,7 @@ def is_widened(spark: SparkSession, path: str) -> bool:
 
 
 def _mark_widened(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{WIDENED_MARKER}")
+    fs, p = fs_path(spark, f"{path.rstrip('/')}/{WIDENED_MARKER}")
     fs.create(p, True).close()
 
 

@@ -124,3 +124,22 @@ def test_upsert_latest_ignores_late_and_repeated_rows(spark):
     once = upsert_latest(stored, batch, ["k"], "v")
     assert rows(once) == sorted([(1, 5, "new"), (2, 4, "newer"), (3, 1, "first")], key=repr)
     assert rows(upsert_latest(once, batch, ["k"], "v")) == rows(once)
+
+
+def test_commit_that_died_half_way_is_invisible_and_its_number_reused(spark):
+    t = VersionedTable(spark, fresh("staff"))
+    staff = spark.createDataFrame(STAFF, STAFF_SCHEMA)
+    t.write(staff, mode="overwrite", properties={"owner": "hr"})
+    t.write(staff.limit(1), mode="append")
+    # A writer died while committing version 2: its history folder holds only uncommitted files.
+    staff.limit(1).write.parquet(f"{t.history_path}/v={2:020d}/_temporary/0/attempt_0")
+    assert t.latest_version() == 1
+    assert t.read().count() == len(STAFF) + 1
+    with pytest.raises(VersionNotFound):
+        t.as_of(2)
+    assert t.write(staff, mode="overwrite") == 2
+    assert t.data_versions() == [2] and t.data_versions(1) == [0, 1]
+    assert t.restore(1) == 3
+    assert t.read().count() == len(STAFF) + 1
+    assert t.properties() == {"owner": "hr"}
+    assert [r.version for r in t.history().collect()] == [3, 2, 1, 0]
