@@ -84,7 +84,9 @@ def dimension_months(tables, links, fact: str, after_micros: int | None) -> list
         if found is None:
             continue
         col, keys = found
-        facts = tables[fact].select(col, MONTH_KEY)
+        # Distinct (key, month) pairs first: a customer owning a third of all orders
+        # becomes one row per month on the map side before the semi join shuffles.
+        facts = tables[fact].select(col, MONTH_KEY).distinct()
         parts.append(facts.join(keys.withColumnRenamed("_k", col), col, "left_semi").select(F.col(MONTH_KEY).alias("m")))
     if not parts:
         return []
