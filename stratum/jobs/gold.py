@@ -1,8 +1,8 @@
 """Gold mart jobs over a folder of source tables.
 
-Each job cleanses the tables it reads with their silver rules, reduces growing
-tables to their current versions, and builds one mart.  Nothing is written; the
-returned frame is lazy.
+Each job cleanses the tables it reads with their silver rules, reduces every table
+to its current versions, and builds one mart.  Nothing is written; the returned
+frame is lazy.
 """
 
 from __future__ import annotations

@@ -15,7 +15,8 @@ Plan shape, chosen for data far larger than memory:
   orders, or the ``-1`` sentinel of orders without a salesperson, collapses to one
   row per timestamp before any join shuffle.  The joins then see far fewer rows.
 * Where every dimension is a fixed-size reference table, the fact joins directly;
-  Spark's size check broadcasts those tables and the aggregation runs map-side
+  each reference table is reduced to its current versions (a shuffle of a few
+  hundred rows), Spark's size check broadcasts it, and the aggregation runs map-side
   right after the join.
 
 Totals follow the rounding of the original marts: each ``subtotal`` is cast to
