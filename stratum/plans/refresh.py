@@ -5,9 +5,13 @@ an order is updated, its new version may land in another group (a new timestamp,
 another territory) and its old group must lose it.  This refresh recomputes every
 group an updated or new fact enters or leaves, by month:
 
-1. New fact versions are those newer than the gold table's mark.
+1. New fact versions are those loaded into silver after the gold table was last
+   written: their ``last_update`` is later than gold's.  Load stamps, not the
+   gold table's greatest fact timestamp, decide what is new: facts that drop out of
+   the mart's joins never reach gold, so a timestamp mark would find them new on
+   every run, and late rows loaded through a lookback would never be found.
 2. Affected months are their months plus the months of the versions they replace
-   (the newest stored version of the same key at or before the mark).
+   (the newest version of the same key among the rows loaded before).
 3. The current version of every fact whose current timestamp falls in an affected
    month is found by reading only month partitions from the earliest affected month
    on (a fact's newest version can only be later than any of its versions).
@@ -33,7 +37,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.catalog import CURSOR, LAST_UPDATE, MONTH_KEY, spec
-from stratum.functions.columns import month_of, newer_than, ntz_literal
+from stratum.functions.columns import month_of
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import mart
@@ -41,17 +45,17 @@ from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, mart_tab
 from stratum.sources.lake import newest_partition, overwrite_partitions
 
 
-def affected_months(facts: DataFrame, keys: list[str], mark: dt.datetime | None) -> list[str]:
-    """Months holding a fact version newer than ``mark`` or the version it replaces."""
-    new = newer_than(facts, mark, CURSOR, MONTH_KEY)
+def affected_months(facts: DataFrame, keys: list[str], built_at_micros: int | None) -> list[str]:
+    """Months of fact versions loaded after the stamp, and of the versions they replace."""
+    if built_at_micros is None:
+        return sorted(r.m for r in facts.select(month_of(CURSOR).alias("m")).distinct().collect() if r.m is not None)
+    loaded_after = F.col(LAST_UPDATE) > F.timestamp_micros(F.lit(built_at_micros))
+    new = facts.where(loaded_after)
     new_months = new.select(month_of(CURSOR).alias("m"))
-    if mark is None:
-        months = new_months
-    else:
-        changed = new.select(*keys).distinct()
-        old = facts.where(F.col(CURSOR) <= ntz_literal(mark)).join(changed, keys, "left_semi")
-        replaced = latest_per_key(old.select(*keys, CURSOR), keys).select(month_of(CURSOR).alias("m"))
-        months = new_months.unionByName(replaced)
+    changed = new.select(*keys).distinct()
+    old = facts.where(~loaded_after).join(changed, keys, "left_semi")
+    replaced = latest_per_key(old.select(*keys, CURSOR), keys).select(month_of(CURSOR).alias("m"))
+    months = new_months.unionByName(replaced)
     return sorted(r.m for r in months.distinct().collect() if r.m is not None)
 
 
@@ -115,7 +119,7 @@ def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetim
     built_at = gold.agg(F.unix_micros(F.max(LAST_UPDATE))).first()[0]
     tables = mart_tables(spark, lake, m)
     months = sorted(
-        set(affected_months(tables[m.fact], keys, mark)) | set(dimension_months(tables, m.links, m.fact, built_at))
+        set(affected_months(tables[m.fact], keys, built_at)) | set(dimension_months(tables, m.links, m.fact, built_at))
     )
     if not months:
         return LoadReport("gold", name, 0, mark, "no_new_rows")

@@ -66,3 +66,21 @@ def test_changed_reference_row_counts_once_under_its_newest_version(spark):
     tables = {"sales_salesorderheader": header, "sales_salesterritory": territory, "person_countryregion": country}
     got = {tuple(r) for r in sales_by_country(tables).collect()}
     assert got == {("BRISA NOVA", 2, Decimal("16"), t0), ("AVALON", 1, Decimal("1"), t0)}
+
+
+def test_refresh_run_after_a_full_load_writes_nothing(spark, odd):
+    import datetime as dt
+
+    from stratum.plans.layers import Lake
+    from stratum.plans.runner import run_layers
+    from stratum.session import scratch_dir
+    from stratum.sources.source import ParquetSource
+
+    lake = Lake(scratch_dir(spark, "test-refresh-noop"))
+    source = ParquetSource(spark, odd)
+    run_layers(spark, source, lake, dt.datetime(2025, 1, 1), mode="full")
+    reports = run_layers(spark, source, lake, dt.datetime(2025, 1, 2), mode="refresh")
+    assert {(r.layer, r.status) for r in reports} == {
+        ("landing", "no_new_rows"), ("bronze", "no_new_rows"), ("silver", "no_new_rows"), ("gold", "no_new_rows")
+    }
+    assert sum(r.rows_written for r in reports) == 0
