@@ -66,3 +66,25 @@ def test_current_version_limits_each_key_before_the_shuffle(spark, capsys):
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and line.rstrip().endswith("Partial"))
     # The tree prints top-down: the partial limit sits below the shuffle, on the map side.
     assert partial > exchange
+
+
+def test_marts_on_shared_current_tables_do_not_reduce_the_headers_again(spark, capsys):
+    from stratum.operators.marts import mart
+    from stratum.plans.runner import run_layers
+
+    lake = Lake(scratch_dir(spark, "plan-shared"))
+    run_layers(spark, ParquetSource(spark, data_dir("sf0.001")), lake, dt.datetime(2025, 1, 1), mode="full", marts=())
+    header_marts = [m for m in MARTS if m.fact == "sales_salesorderheader"]
+    shared = layers.current_silver(spark, lake, header_marts, scratch_dir(spark, "plan-shared-current"))
+
+    def simple_plan(df) -> str:
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out
+
+    reduces = "Exchange hashpartitioning(salesorderid"
+    # Reading silver directly, a mart shuffles the headers on their key to reduce them.
+    own = header_marts[0]
+    assert reduces in simple_plan(own.build(layers.mart_tables(spark, lake, own)))
+    for m in header_marts:
+        assert reduces not in simple_plan(mart(m.name).build(shared)), m.name
