@@ -204,7 +204,8 @@ def near_duplicates(
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = families.join(sizes, "family").withColumn("own", F.expr("cast(pmod(xxhash64(rep), blocks) as int)"))
     placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    texts = placed.join(docs, "rep").select("rep", "text", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    # The list of family members grows with the corpus, so it is never broadcast.
+    texts = placed.hint("merge").join(docs, "rep").select("rep", "text", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     links = texts.groupBy("family", "i", "j").applyInArrow(_confirm("text", width, percent), "a long, b long")
     joined = connected_components(links.union(repeated_ids(filled, same)))
     named = same.join(joined, F.col("node") == F.col("rep"), "left").select("set_key", F.coalesce("component", "rep").alias("component_id"))
