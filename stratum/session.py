@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,9 +18,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir``, or else from the folder the application
-    gave ``SparkContext.setCheckpointDir``.  Only when the session has neither (a
-    local test session) is a folder of our own created and set as the checkpoint
-    folder of the session.
+    gave ``SparkContext.setCheckpointDir``.  Only when a session on one machine has
+    neither is a folder of our own created and set as its checkpoint folder.  On a
+    cluster that is an error: each machine would write to a disk of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
@@ -30,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # Spark adds a per-application sub-folder to the given folder; use its parent.
         return given.rstrip("/").rsplit("/", 1)[0]
     if app not in _local_roots:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         _local_roots[app] = tempfile.mkdtemp(prefix="stratum-checkpoints-")
         spark.sparkContext.setCheckpointDir(_local_roots[app])
     return _local_roots[app]

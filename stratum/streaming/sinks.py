@@ -18,14 +18,24 @@ from stratum.operators.latest import latest_per_key
 from stratum.operators.versioned import VersionedTable
 from stratum.sources.lake import read_table
 
+STREAM_COLUMN = "stream"
 BATCH_COLUMN = "batch_id"
 APPLIED_BATCH = "stream.last_batch_id"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def stream_of(batch: DataFrame) -> str | None:
+    """Id of the streaming query that hands over ``batch``; None outside of a stream.
+
+    The id is kept in the query's checkpoint: a restarted query has the same one, a query on
+    a new checkpoint, whose batch ids begin again at 0, has another.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class BatchFolderSink:
-    """Appends each micro-batch to a lake table as the folder ``batch_id=<id>``.
+    """Appends each micro-batch to a lake table as the folder ``stream=<query>/batch_id=<id>``.
 
     The batch is written with overwrite into its own folder, so whatever a failed
     attempt of the same batch left there is replaced: writes are idempotent per
@@ -36,14 +46,14 @@ class BatchFolderSink:
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={batch_id}"
+    def batch_path(self, batch_id: int, stream: str | None = None) -> str:
+        return f"{self.path}/{STREAM_COLUMN}={stream or 'none'}/{BATCH_COLUMN}={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         w = batch.write.mode("overwrite")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(self.batch_path(batch_id))
+        w.parquet(self.batch_path(batch_id, stream_of(batch)))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return read_table(spark, self.path)
@@ -60,29 +70,27 @@ class LatestVersionSink:
     leaves each map task as one row.  A row older than the stored one never wins,
     so late and repeated rows change nothing.
 
-    Every ``compact_every`` batches the resolved rows are written back as one version
-    (the older versions stay in the history), which keeps the rows a read scans
-    close to one per key.  The id of the last applied batch is kept in the table's
-    properties, so a replayed batch is skipped; applying it again would not change
-    the read either.
+    ``compact``, called between runs, writes the resolved rows back as one version (the
+    older versions stay in the history), which keeps the rows a read scans close to one
+    per key.  The last applied batch of every stream is kept in the table's properties,
+    so a replayed batch is skipped while a stream on a new checkpoint is applied in
+    full.  A batch handed over outside of a stream counts as one of the last stream's.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order_by: str, compact_every: int | None = 50
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_by: str):
         self.table = VersionedTable(spark, path)
         self.keys = list(keys)
         self.order_by = order_by
-        self.compact_every = compact_every
+        self.stream: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.table.properties().get(APPLIED_BATCH)
+        self.stream = stream_of(batch) or self.stream
+        applied = f"{APPLIED_BATCH}.{self.stream or 'none'}"
+        done = self.table.properties().get(applied)
         if done is not None and batch_id <= int(done):
             return
         newest = latest_per_key(batch, self.keys, self.order_by)
-        self.table.write(newest, mode="append", properties={APPLIED_BATCH: str(batch_id)}, operation="merge")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
+        self.table.write(newest, mode="append", properties={applied: str(batch_id)}, operation="merge")
 
     def read(self) -> DataFrame:
         """The newest stored row of each key."""

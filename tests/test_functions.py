@@ -52,6 +52,11 @@ CASES = [
     ('{"a": {"b": 1}}', None),
     ("[1, 2]", None),
     ("not json", None),
+    ('{"a": "NaN"}', None),
+    ('{"a": NaN}', None),
+    ('{"a": 1} tail', None),
+    ('{"a": 1}, {"b": 2}', None),
+    ("", None),
     ('{"a": 1', None),
     (None, None),
 ]

@@ -61,11 +61,12 @@ def test_latest_version_sink_appends_batches_and_compacts(spark):
         [(1, "late", t[1]), (4, None, t[3]), (3, "paid", t[4])],
     ]
     schema = "orderid BIGINT, status STRING, modifieddate TIMESTAMP_NTZ"
-    sink = LatestVersionSink(spark, fresh() + "/latest", ["orderid"], "modifieddate", compact_every=2)
+    sink = LatestVersionSink(spark, fresh() + "/latest", ["orderid"], "modifieddate")
     for i, rows in enumerate(batches):
         sink(spark.createDataFrame(rows, schema), i)
         if i == 1:
-            # The second batch triggers a compaction: one data version holds every key once.
+            # A compaction leaves one data version that holds every key once.
+            sink.compact()
             assert len(sink.table.data_versions()) == 1
             assert sink.table.read().count() == 3
     newest = {}
@@ -75,3 +76,20 @@ def test_latest_version_sink_appends_batches_and_compacts(spark):
                 newest[k] = (k, status, ts)
     assert sorted(tuple(r) for r in sink.read().collect()) == sorted(newest.values())
     assert len(sink.table.data_versions()) == 2
+
+
+def test_two_checkpoints_feed_one_table_without_losing_batches(spark, tmp_path):
+    from stratum.streaming.sinks import BatchFolderSink, LatestVersionSink
+    from stratum.streaming.streams import drain, run_batches
+
+    folders = BatchFolderSink(str(tmp_path / "folders"))
+    latest = LatestVersionSink(spark, str(tmp_path / "latest"), ["k"], "t")
+    for n in (0, 1):
+        # Ten made-up rows for each stream, in two files and so in two batches.
+        for half in (0, 1):
+            spark.range(10 * n + 5 * half, 10 * n + 5 * half + 5, 1, 1).selectExpr("id k", "id t").write.mode("append").parquet(str(tmp_path / f"in{n}"))
+        for name, sink in (("a", folders), ("b", latest), ("a", folders), ("b", latest)):
+            stream = spark.readStream.schema("k long, t long").option("maxFilesPerTrigger", "1").parquet(str(tmp_path / f"in{n}"))
+            drain(run_batches(stream, sink, str(tmp_path / f"checkpoint-{name}{n}")))
+    assert sorted(r.k for r in folders.read(spark).collect()) == list(range(20))
+    assert sorted(r.k for r in latest.read().collect()) == list(range(20))
