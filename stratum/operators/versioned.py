@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.sources.lake import SchemaConflict, fs_path, has_data, observed, schema_conflicts
+from stratum.sources.lake import SchemaConflict, fs_path, has_data, metrics_of, observed, schema_conflicts
 
 VERSION = "_version"
 HISTORY_SCHEMA = T.StructType(
@@ -180,7 +180,7 @@ class VersionedTable:
         version = 0 if last is None else last.version + 1
         written, obs = observed(df, cursor=None)
         written.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
-        num_rows = int(obs.get.get("rows", 0))
+        num_rows = int(metrics_of(obs).get("rows", 0))
         snapshot = [version] if (mode == "overwrite" or last is None) else list(last.snapshot) + [version]
         props = dict(last.properties) if last is not None else {}
         props.update(properties or {})

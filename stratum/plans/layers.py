@@ -28,7 +28,7 @@ from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import CurrentTables, build_mart, mart
-from stratum.sources.lake import SchemaConflict, append_table, newest_partition, observed, overwrite_table, read_table
+from stratum.sources.lake import SchemaConflict, append_table, metrics_of, newest_partition, observed, overwrite_table, read_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
 
@@ -77,7 +77,7 @@ def _write(df: DataFrame, path: str, mode: str, check: bool = True) -> tuple[int
         append_table(df, path)
     else:
         overwrite_table(df, path, check=check)
-    metrics = obs.get
+    metrics = metrics_of(obs)
     return int(metrics.get("rows", 0)), metrics.get("mark")
 
 

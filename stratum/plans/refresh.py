@@ -42,7 +42,7 @@ from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import mart
 from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, mart_tables
-from stratum.sources.lake import newest_partition, overwrite_partitions
+from stratum.sources.lake import empty_partition, has_data, metrics_of, newest_partition, overwrite_partitions
 
 
 def affected_months(facts: DataFrame, keys: list[str], built_at_micros: int | None) -> list[str]:
@@ -130,9 +130,9 @@ def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetim
         obs, F.count(F.lit(1)).alias("rows"), F.collect_set(MONTH_KEY).alias("months")
     )
     overwrite_partitions(refreshed, lake.path("gold", name))
-    metrics = obs.get
-    if set(months) - set(metrics.get("months") or []):
-        # A month lost all its groups; only a full rewrite can empty it.
-        full = gold_full(spark, lake, name, load_ts)
-        return LoadReport("gold", name, full.rows_written, mark, "ok")
+    metrics = metrics_of(obs)
+    for month in set(months) - set(metrics.get("months") or []):
+        # No group is left in this month; it may have had some before.
+        if has_data(spark, f"{lake.path('gold', name)}/{MONTH_KEY}={month}"):
+            empty_partition(gold.drop(MONTH_KEY), lake.path("gold", name), month)
     return LoadReport("gold", name, int(metrics.get("rows", 0)), mark, "ok")

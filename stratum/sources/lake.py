@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,6 +183,18 @@ def overwrite_table(
         if existing is not None:
             df = df.select(*existing.columns)
     _writer(df, partition_by, rebalance).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    if partition_by and not has_data(spark, path):
+        # A partitioned write of no rows leaves no file; later readers need the schema.
+        empty_partition(df, path, NO_MONTH, partition_by[0])
+
+
+#: Names the folder that keeps the schema of a table without rows; sorts before every month.
+NO_MONTH = "0000-00"
+
+
+def empty_partition(df: DataFrame, path: str, value: str, column: str = MONTH_KEY) -> None:
+    """Replace one partition of the table by a file that has the columns of ``df`` and no rows."""
+    df.limit(0).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (MONTH_KEY,)) -> None:
@@ -226,3 +239,14 @@ def observed(df: DataFrame, cursor: str | None = "modifieddate") -> tuple[DataFr
     if cursor is not None and cursor in df.columns:
         metrics.append(F.max(cursor).alias("mark"))
     return df.observe(obs, *metrics), obs
+
+
+def metrics_of(obs: Observation) -> dict:
+    """What a finished action observed; nothing where Spark found the input to be empty.
+
+    Adaptive execution replaces such an input by no rows at all, and the observation with it.
+    """
+    try:
+        return obs.get
+    except Py4JJavaError:
+        return {}
