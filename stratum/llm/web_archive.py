@@ -77,9 +77,10 @@ def _number(name: bytes | None) -> int | None:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: bytes | None = None
     digest, seen, chunk = hashlib.sha1(), 0, 0
+    rows, held = [], 0
     for batch in batches:
-        for at in range(batch.num_rows):
-            piece = batch.column("value").slice(at, 1).cast(pa.binary())[0].as_py()
+        for value in batch.column("value").cast(pa.binary()):
+            piece = value.as_py()
             # A payload may hold the line that separates records; its stated length tells.
             text = piece if pending is None else pending + VERSION.encode() + piece
             if not text:
@@ -112,7 +113,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "payload_bytes": whole,
                 "payload_digest": stated if last else None,
             }
-            yield pa.RecordBatch.from_pylist([row], ROWS)
+            rows.append(row)
+            held += length
+            if held >= CHUNK:
+                yield pa.RecordBatch.from_pylist(rows, ROWS)
+                rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, ROWS)
     if pending is not None:
         raise ValueError("an archive ends inside a record")
 
