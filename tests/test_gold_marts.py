@@ -2,27 +2,46 @@ from __future__ import annotations
 
 import pytest
 
-from stratum.jobs import gold, reference_sql
+from stratum.jobs import gold, loads, reference_sql
 from tests.conftest import assert_same_rows, duck
+from tests.plain_marts import plain_mart
 
-MARTS = [
+ORDER_MARTS = [
     "gold_sales_by_country",
     "gold_sales_per_customer",
     "gold_sales_per_employee",
     "gold_sales_per_city_country",
     "gold_quantity_sales_per_ship_method",
     "gold_sales_per_card_type",
-    "gold_quantity_sales_per_product",
 ]
 
 
-@pytest.mark.parametrize("name", MARTS)
+@pytest.mark.parametrize("name", ORDER_MARTS)
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_mart_matches_reference_sql(spark, request, name, folder_fixture):
+def test_order_mart_matches_plain_python(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
-    got = getattr(gold, name)(spark, folder)
-    want = duck(folder).sql(reference_sql(name)).fetchall()
-    assert_same_rows(got, want)
+    assert_same_rows(getattr(gold, name)(spark, folder), plain_mart(folder, name))
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_product_mart_matches_reference_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    want = duck(folder).sql(reference_sql("gold_quantity_sales_per_product")).fetchall()
+    assert_same_rows(gold.gold_quantity_sales_per_product(spark, folder), want)
+
+
+@pytest.mark.parametrize("job", [loads.full_build_gold, loads.run_all_layers_full])
+def test_full_runs_report_the_rows_of_every_layer(spark, odd, job):
+    reports = {(r.layer, r.table_name): r for r in job(spark, odd).collect()}
+    assert {r.status for r in reports.values()} == {"ok"}
+    for name in ORDER_MARTS:
+        rows = plain_mart(odd, name)
+        report = reports["gold", name]
+        assert (report.rows_written, report.high_water_mark) == (len(rows), max(r[-1] for r in rows))
+    for (layer, table), report in reports.items():
+        if layer != "gold":
+            source = spark.read.parquet(f"{odd}/{table}.parquet")
+            assert (report.rows_written, report.high_water_mark) == (source.count(), source.agg({"modifieddate": "max"}).first()[0])
 
 
 def test_full_gold_layer_matches_marts_built_from_source(spark, odd):
