@@ -15,6 +15,16 @@ def _silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return cleanse(read_source(spark, source_dir, table), table)
 
 
+def silver_humanresources_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees with id, national id, job title, gender and hire date; other personal data is dropped."""
+    return _silver(spark, source_dir, "humanresources_employee")
+
+
+def silver_sales_specialoffer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Special offers with their real type; a missing maximum quantity becomes 0."""
+    return _silver(spark, source_dir, "sales_specialoffer")
+
+
 def silver_sales_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with ids and territory; missing person and store ids become -1."""
     return _silver(spark, source_dir, "sales_customer")

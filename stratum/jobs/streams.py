@@ -13,12 +13,13 @@ from stratum.functions.columns import with_month_key
 from stratum.operators.cleansing import cleanse
 from stratum.session import scratch_dir
 from stratum.sources.lake import read_table
-from stratum.streaming.sinks import LatestVersionSink
+from stratum.streaming.sinks import BatchFolderSink, LatestVersionSink
 from stratum.streaming.streams import drain, run_batches, run_to_files, stream_table
 
 HEADER = "sales_salesorderheader"
 DETAIL = "sales_salesorderdetail"
 BRONZE_SHOWN = ("salesorderid", "status", "customerid", "subtotal", "modifieddate", "month_key", "last_update")
+CHANNEL_COLUMNS = ("salesorderid", "status", "totaldue", "modifieddate", "month_key")
 LATEST_COLUMNS = ("salesorderid", "status", "revisionnumber", "totaldue", "modifieddate")
 
 
@@ -36,6 +37,23 @@ def orders_stream_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/bronze_{HEADER}").select(*BRONZE_SHOWN)
 
 
+def append_channel(spark: SparkSession, source_dir: str, online: bool, table_path: str, checkpoint: str, max_files: int | None = None) -> BatchFolderSink:
+    """Stream the orders of one channel, online or desk, into a table that both share."""
+    orders = stream_table(spark, source_dir, HEADER, max_files).where(F.col("onlineorderflag") == online)
+    shown = with_month_key(orders).select(F.lit("online" if online else "desk").alias("channel"), *CHANNEL_COLUMNS)
+    sink = BatchFolderSink(table_path, ("month_key",))
+    drain(run_batches(shown, sink, checkpoint))
+    return sink
+
+
+def order_streams_into_one_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online and desk orders appended to one table by two streams with a checkpoint each."""
+    root = scratch_dir(spark, "stream-channels")
+    for online in (True, False):
+        sink = append_channel(spark, source_dir, online, f"{root}/orders", f"{root}/_checkpoint-{online}")
+    return sink.read(spark).select("channel", *CHANNEL_COLUMNS)
+
+
 def lines_to_silver(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: str) -> None:
     """Stream order lines through their cleansing rule into silver."""
     stream = stream_table(spark, source_dir, DETAIL)

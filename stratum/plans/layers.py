@@ -28,7 +28,7 @@ from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import CurrentTables, build_mart, mart
-from stratum.sources.lake import SchemaConflict, append_table, metrics_of, newest_partition, observed, overwrite_table, read_table
+from stratum.sources.lake import SchemaConflict, append_table, finish_appends, metrics_of, newest_partition, observed, overwrite_table, read_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
 
@@ -71,12 +71,13 @@ class Lake:
         return df
 
 
-def _write(df: DataFrame, path: str, mode: str, check: bool = True) -> tuple[int, dt.datetime | None]:
+def _write(df: DataFrame, path: str, mode: str, check: bool = True, rebalance: bool = True) -> tuple[int, dt.datetime | None]:
+    """Write and observe; rows read from a table that is split by month need no ``rebalance``."""
     df, obs = observed(df)
     if mode == "append":
-        append_table(df, path)
+        append_table(df, path, rebalance=rebalance)
     else:
-        overwrite_table(df, path, check=check)
+        overwrite_table(df, path, check=check, rebalance=rebalance)
     metrics = metrics_of(obs)
     return int(metrics.get("rows", 0)), metrics.get("mark")
 
@@ -104,7 +105,7 @@ def bronze_full(spark: SparkSession, lake: Lake, table: str, load_ts: dt.datetim
     """Landing → bronze: restamped copy; an existing bronze table of another schema is kept."""
     df = _restamp(lake.require(spark, "landing", table), load_ts)
     try:
-        rows, mark = _write(df, lake.path("bronze", table), "overwrite", check=True)
+        rows, mark = _write(df, lake.path("bronze", table), "overwrite", check=True, rebalance=False)
     except SchemaConflict as e:
         return LoadReport("bronze", table, 0, None, "schema_conflict", str(e))
     return LoadReport("bronze", table, rows, mark, "ok")
@@ -114,7 +115,7 @@ def silver_full(spark: SparkSession, lake: Lake, table: str, load_ts: dt.datetim
     """Bronze → silver: the table's cleansing rule over every bronze row, replacing silver."""
     rule_for(table)
     df = _restamp(cleanse(lake.require(spark, "bronze", table), table), load_ts)
-    rows, mark = _write(df, lake.path("silver", table), "overwrite", check=False)
+    rows, mark = _write(df, lake.path("silver", table), "overwrite", check=False, rebalance=False)
     return LoadReport("silver", table, rows, mark, "ok")
 
 
@@ -165,7 +166,9 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
     out = CurrentTables()
     shared = []
     for n, count in readers.items():
-        df = lake.require(spark, "silver", n)
+        df = lake.read(spark, "silver", n)
+        if df is None:
+            continue  # fails the marts that read it, not the others
         s = spec(n)
         if not s.growing or count == 1:
             out[n] = latest_per_key(df, list(s.keys), s.cursor)
@@ -187,16 +190,36 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
 
 
 def _mark_of(spark: SparkSession, lake: Lake, layer: str, name: str) -> dt.datetime | None:
+    """The table's mark, after completing an append that a stopped load left half stored."""
+    finish_appends(spark, lake.path(layer, name))
     target = lake.read(spark, layer, name)
     if target is None:
         return None
     return read_mark(target, newest_month=newest_partition(spark, lake.path(layer, name)))
 
 
+def _not_stored(
+    spark: SparkSession, lake: Lake, layer: str, table: str, rows: DataFrame, mark: dt.datetime | None, lookback: dt.timedelta | None
+) -> DataFrame:
+    """The rows that an incremental load adds to a layer's table.
+
+    These are the rows changed after its mark.  With ``lookback``, rows changed after
+    ``mark - lookback`` are read again and those not yet stored are added too; a row is
+    stored when the table holds one with the same key and change timestamp (one stored
+    copy covers its repeats).  This picks up late rows that the mark had already passed.
+    """
+    s = spec(table)
+    if lookback is None or mark is None:
+        return newer_than(rows, mark, s.cursor, MONTH_KEY)
+    since, version = mark - lookback, [*s.keys, s.cursor]
+    stored = newer_than(lake.require(spark, layer, table), since, s.cursor, MONTH_KEY)
+    return newer_than(rows, since, s.cursor, MONTH_KEY).join(stored.select(*version).distinct(), version, "left_anti")
+
+
 def _append_new(layer: str, name: str, new: DataFrame, path: str, mark) -> LoadReport:
     if new.isEmpty():
         return LoadReport(layer, name, 0, mark, "no_new_rows")
-    rows, _ = _write(new, path, "append")
+    rows, _ = _write(new, path, "append", rebalance=layer == "landing")
     return LoadReport(layer, name, rows, mark, "ok" if rows else "no_new_rows")
 
 
@@ -208,42 +231,29 @@ def extract_incremental(
     load_ts: dt.datetime,
     lookback: dt.timedelta | None = None,
 ) -> LoadReport:
-    """Source → landing: append source rows changed strictly after landing's mark.
-
-    With ``lookback``, rows changed after ``mark - lookback`` are read again and
-    those not yet stored are appended too; a row is stored when landing holds a row
-    with the same key and change timestamp (one stored copy covers its repeats).
-    This picks up late rows that arrived after the mark had passed them.
-    """
+    """Source → landing: append source rows changed strictly after landing's mark."""
     mark = _mark_of(spark, lake, "landing", table)
-    s = spec(table)
-    if lookback is None or mark is None:
-        new = newer_than(source.read(table), mark, s.cursor)
-    else:
-        since = mark - lookback
-        stored = newer_than(lake.require(spark, "landing", table), since, s.cursor, MONTH_KEY)
-        new = newer_than(source.read(table), since, s.cursor).join(
-            stored.select(*s.keys, s.cursor).distinct(), [*s.keys, s.cursor], "left_anti"
-        )
-    new = _restamp(with_month_key(new), load_ts)
-    return _append_new("landing", table, new, lake.path("landing", table), mark)
+    new = _not_stored(spark, lake, "landing", table, source.read(table), mark, lookback)
+    return _append_new("landing", table, _restamp(with_month_key(new), load_ts), lake.path("landing", table), mark)
 
 
-def bronze_incremental(spark: SparkSession, lake: Lake, table: str, load_ts: dt.datetime) -> LoadReport:
+def bronze_incremental(
+    spark: SparkSession, lake: Lake, table: str, load_ts: dt.datetime, lookback: dt.timedelta | None = None
+) -> LoadReport:
     """Landing → bronze: append landing rows newer than bronze's own mark."""
     mark = _mark_of(spark, lake, "bronze", table)
-    landing = lake.require(spark, "landing", table)
-    new = _restamp(newer_than(landing, mark, CURSOR, MONTH_KEY), load_ts)
-    return _append_new("bronze", table, new, lake.path("bronze", table), mark)
+    new = _not_stored(spark, lake, "bronze", table, lake.require(spark, "landing", table), mark, lookback)
+    return _append_new("bronze", table, _restamp(new, load_ts), lake.path("bronze", table), mark)
 
 
-def silver_incremental(spark: SparkSession, lake: Lake, table: str, load_ts: dt.datetime) -> LoadReport:
+def silver_incremental(
+    spark: SparkSession, lake: Lake, table: str, load_ts: dt.datetime, lookback: dt.timedelta | None = None
+) -> LoadReport:
     """Bronze → silver: cleanse bronze rows newer than silver's mark and append them."""
     rule_for(table)
     mark = _mark_of(spark, lake, "silver", table)
-    bronze = lake.require(spark, "bronze", table)
-    new = _restamp(cleanse(newer_than(bronze, mark, CURSOR, MONTH_KEY), table), load_ts)
-    return _append_new("silver", table, new, lake.path("silver", table), mark)
+    new = _not_stored(spark, lake, "silver", table, lake.require(spark, "bronze", table), mark, lookback)
+    return _append_new("silver", table, _restamp(cleanse(new, table), load_ts), lake.path("silver", table), mark)
 
 
 def gold_incremental(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetime) -> LoadReport:
@@ -258,7 +268,8 @@ def gold_incremental(spark: SparkSession, lake: Lake, name: str, load_ts: dt.dat
     if newer_than(tables[m.fact], mark, CURSOR, MONTH_KEY).isEmpty():
         return LoadReport("gold", name, 0, mark, "no_new_rows")
     new = _restamp(build_mart(name, tables, facts_after=mark), load_ts)
-    return _append_new("gold", name, new, lake.path("gold", name), mark)
+    rows, _ = _write(new, lake.path("gold", name), "append")
+    return LoadReport("gold", name, rows, mark, "ok" if rows else "no_new_rows")
 
 
 def read_silver_current(spark: SparkSession, lake: Lake, table: str, keys=None) -> DataFrame:

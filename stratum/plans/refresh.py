@@ -25,8 +25,8 @@ gold's) is followed back along the mart's join paths to the fact values that rea
 it, and the months of those facts are refreshed as well.  Following a path is a
 semi join per step on a small set of changed keys.
 
-Dynamic overwrite cannot empty a month that has no rows left; in that case the
-whole mart is rebuilt instead.
+Dynamic overwrite cannot empty a month that has no rows left; such a month is replaced by
+a file without rows.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import mart
 from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, mart_tables
-from stratum.sources.lake import empty_partition, has_data, metrics_of, newest_partition, overwrite_partitions
+from stratum.sources.lake import empty_partition, finish_appends, has_data, metrics_of, newest_partition, overwrite_partitions
 
 
 def affected_months(facts: DataFrame, keys: list[str], built_at_micros: int | None) -> list[str]:
@@ -112,6 +112,7 @@ def current_facts_in_months(facts: DataFrame, keys: list[str], months: list[str]
 def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetime) -> LoadReport:
     m = mart(name)
     keys = list(spec(m.fact).keys)
+    finish_appends(spark, lake.path("gold", name))
     gold = lake.read(spark, "gold", name)
     if gold is None:
         return gold_full(spark, lake, name, load_ts)

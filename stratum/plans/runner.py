@@ -64,13 +64,15 @@ def run_layers(
     marts: Sequence[str] = MART_NAMES,
     concurrency: int = DEFAULT_CONCURRENCY,
     raise_on_failure: bool = True,
+    lookback: dt.timedelta | None = None,
 ) -> list[LoadReport]:
     """Landing, bronze, silver and gold loads in that order.
 
     ``full`` replaces every table; ``incremental`` appends rows newer than each
     table's mark, gold included; ``refresh`` loads the first three layers
     incrementally and then recomputes the gold months that new or updated facts,
-    or newly loaded dimension rows, change.
+    or newly loaded dimension rows, change.  With ``lookback``, the last two also carry
+    late rows, up to that much older than a table's mark, through the first three layers.
     """
     if mode == "full":
         steps = [
@@ -81,16 +83,16 @@ def run_layers(
         ]
     elif mode == "incremental":
         steps = [
-            ("landing", tables, lambda t: layers.extract_incremental(spark, source, lake, t, load_ts)),
-            ("bronze", tables, lambda t: layers.bronze_incremental(spark, lake, t, load_ts)),
-            ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts)),
+            ("landing", tables, lambda t: layers.extract_incremental(spark, source, lake, t, load_ts, lookback)),
+            ("bronze", tables, lambda t: layers.bronze_incremental(spark, lake, t, load_ts, lookback)),
+            ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts, lookback)),
             ("gold", marts, lambda m: layers.gold_incremental(spark, lake, m, load_ts)),
         ]
     elif mode == "refresh":
         steps = [
-            ("landing", tables, lambda t: layers.extract_incremental(spark, source, lake, t, load_ts)),
-            ("bronze", tables, lambda t: layers.bronze_incremental(spark, lake, t, load_ts)),
-            ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts)),
+            ("landing", tables, lambda t: layers.extract_incremental(spark, source, lake, t, load_ts, lookback)),
+            ("bronze", tables, lambda t: layers.bronze_incremental(spark, lake, t, load_ts, lookback)),
+            ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts, lookback)),
             ("gold", marts, lambda m: refresh_mart(spark, lake, m, load_ts)),
         ]
     else:
@@ -114,16 +116,15 @@ def run_gold_full(
     """Full gold layer: current silver tables prepared once, then every mart from them.
 
     The prepared tables live in a scratch folder under the checkpoint root, removed
-    when the marts are written.  If they cannot be prepared, each mart reads silver
-    itself, so a failure is still reported per mart.
+    when the marts are written.  If they cannot be prepared, every mart is reported as failed.
     """
     folder = scratch_dir(spark, "current-silver")
     try:
-        shared = layers.current_silver(spark, lake, [mart(m) for m in marts], folder, concurrency)
-    except Exception:
-        log.exception("could not prepare current silver tables; each mart reads silver itself")
-        shared = None
-    try:
+        try:
+            shared = layers.current_silver(spark, lake, [mart(m) for m in marts], folder, concurrency)
+        except Exception as e:
+            log.exception("could not prepare current silver tables")
+            return [LoadReport("gold", m, 0, None, "failed", f"{type(e).__name__}: {e}") for m in marts]
         return run_tables("gold", marts, lambda m: layers.gold_full(spark, lake, m, load_ts, shared), concurrency)
     finally:
         remove_own_folder(spark, folder)

@@ -3,7 +3,8 @@
 A lake table is a folder of Parquet files partitioned by ``month_key``.  Reads are
 lazy and keep ``month_key`` a string.  Writes go through Spark's file commit
 protocol, so a job that dies half way leaves its files under ``_temporary`` where
-readers never see them.
+readers never see them.  An append is first written whole beside the table's data and then
+moved into it; when the move stops half way, ``finish_appends`` completes it.
 
 * ``overwrite_table`` replaces the contents; with ``check=True`` it rejects data whose
   column names or types differ from the existing table (column order may differ),
@@ -18,6 +19,7 @@ readers never see them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -206,6 +208,47 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] =
     _writer(df, partition_by, True).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+#: Holds, inside a table's folder, the appends that are not yet part of the table.
+APPENDS = "_appends"
+WRITTEN = "_written"
+
+
+def stage_append(df: DataFrame, path: str, partition_by: Sequence[str] = (MONTH_KEY,), rebalance: bool = True) -> str:
+    """Write rows beside the table's data, marked as complete; returns their folder."""
+    folder = f"{path.rstrip('/')}/{APPENDS}/{uuid.uuid4().hex}"
+    _writer(df, partition_by, rebalance).parquet(folder)
+    fs, marker = fs_path(df.sparkSession, f"{folder}/{WRITTEN}")
+    fs.create(marker, True).close()
+    return folder
+
+
+def finish_appends(spark: SparkSession, path: str) -> None:
+    """Move the files of completely written appends into the table.
+
+    Run again after a stop, it moves what is left, so every row arrives once.  Appends that
+    stopped while being written stay out: their rows are still newer than the table's mark.
+    """
+    fs, staged = fs_path(spark, f"{path.rstrip('/')}/{APPENDS}")
+    if fs.exists(staged):
+        for append in fs.listStatus(staged):
+            folder = append.getPath().toString()
+            if path_exists(spark, f"{folder}/{WRITTEN}"):
+                _move_into(spark, folder, path.rstrip("/"))
+
+
+def _move_into(spark: SparkSession, folder: str, target: str) -> None:
+    fs, p = fs_path(spark, folder)
+    for child in fs.listStatus(p):
+        source = child.getPath()
+        if _hidden(source.getName()):
+            continue
+        _, to = fs_path(spark, f"{target}/{source.getName()}")
+        if child.isDirectory() and fs.exists(to):
+            _move_into(spark, source.toString(), to.toString())
+        elif not fs.rename(source, to):
+            raise OSError(f"could not move {source.toString()} to {to.toString()}")
+
+
 def append_table(
     df: DataFrame,
     path: str,
@@ -215,6 +258,7 @@ def append_table(
 ) -> None:
     """Append rows, creating the table when absent; duplicates are kept."""
     spark = df.sparkSession
+    finish_appends(spark, path)
     existing = _check(spark, df, path, allow_new_columns)
     widens = False
     if existing is not None:
@@ -225,7 +269,9 @@ def append_table(
     if widens:
         # Marked before the write: a reader that sees the new files must merge schemas.
         _mark_widened(spark, path)
-    _writer(df, partition_by, rebalance).mode("append").parquet(path)
+    staged = stage_append(df, path, partition_by, rebalance)
+    finish_appends(spark, path)
+    remove_own_folder(spark, staged)
 
 
 def observed(df: DataFrame, cursor: str | None = "modifieddate") -> tuple[DataFrame, Observation]:

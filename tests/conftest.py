@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from stratum.catalog import TABLE_NAMES
+from stratum.catalog import ALL_TABLE_NAMES
 
 TEST_DATA = os.environ["TEST_DATA_DIR"]
 
@@ -51,7 +51,7 @@ def odd() -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES + ("events",):
+    for name in ALL_TABLE_NAMES + ("events",):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from stratum.jobs import gold, lake_ops, loads, reference_sql, reference_sql_names, silver, streams, tables
+from stratum.jobs import gold, lake_ops, loads, reference_sql, reference_sql_names, silver, streams, tables, terms
 from tests.conftest import assert_same_rows, duck
 
-MODULES = (gold, silver, tables, loads, lake_ops, streams)
+MODULES = (gold, silver, tables, loads, lake_ops, streams, terms)
 
 
 def job(name):
