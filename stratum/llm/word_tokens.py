@@ -2,8 +2,9 @@
 
 Tokenizers that split on white space give a word the same ids wherever it stands.  Most
 words of a corpus recur, so a worker keeps the ids of those it has met, up to a fixed
-number, and only hands new ones to the tokenizer.  A word too long to encode in one go is
-left to ``long_text``.
+number, and only hands new ones to the tokenizer, many in one call.  Where the tokenizer
+ignores case or splits off punctuation behind a letter, so does the store of known words.
+A word too long to encode in one go is left to ``long_text``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,14 @@ from stratum.llm.words import span_hashes, text_bytes, word_spans
 
 LONG_WORD = 20_000
 _MOST_WORDS = 1_500_000
+#: Stands between words that are encoded in one call.
+_MARK = "\x01"
+#: Begins a special token, whose case counts and which is never split.
+_SPECIAL = b"<|"
+_LETTERS = np.zeros(256, bool)
+_LETTERS[[*range(65, 91), *range(97, 123)]] = True
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "|"]] = True
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -39,43 +48,71 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.ignores_case = self._ids("A b") == self._ids("a B")
+        splits = self.tokenizer.pre_tokenizer
+        self.splits_punctuation = splits is not None and len(splits.pre_tokenize_str("a,")) == 2
+        self.mark = self._ids(_MARK)
         self._forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self.words = np.zeros(0, np.uint64)
         self.begin = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and how many each has."""
+        if len(self.mark) == 1 and not any(_MARK in w or len(w) > LONG_WORD for w in words):
+            joined = [f" {_MARK} ".join([*words[k : k + 200], ""]) for k in range(0, len(words), 200)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+            between = ids == self.mark[0]
+            return ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1
+        found = [encode_long(self.tokenizer, w) if len(w) > LONG_WORD else self._ids(w) for w in words]
+        return np.array([i for f in found for i in f], np.uint32), np.array([len(f) for f in found], np.int64)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.words) + len(words) > _MOST_WORDS:
-            self._forget()
-        short = [w if len(w) <= LONG_WORD else "" for w in words]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
-        for k, w in enumerate(words):
-            if len(w) > LONG_WORD:
-                found[k] = encode_long(self.tokenizer, w)
-        count = np.array([len(f) for f in found], np.int64)
-        begin = np.cumsum(count) - count + len(self.ids)
-        self.ids = np.concatenate([self.ids, np.array([i for f in found for i in f], np.uint32)])
-        order = np.argsort(np.concatenate([self.words, hashes]), kind="stable")
-        self.words = np.concatenate([self.words, hashes])[order]
-        self.begin = np.concatenate([self.begin, begin])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        odd = np.array([_MARK in w or len(w) > LONG_WORD for w in words])
+        for chosen in (np.flatnonzero(~odd), np.flatnonzero(odd)):
+            if len(chosen):
+                ids, count = self._encode_words([words[k] for k in chosen])
+                begin = np.cumsum(count) - count + len(self.ids)
+                self.ids = np.concatenate([self.ids, ids])
+                order = np.argsort(np.concatenate([self.words, hashes[chosen]]), kind="stable")
+                self.words = np.concatenate([self.words, hashes[chosen]])[order]
+                self.begin = np.concatenate([self.begin, begin])[order]
+                self.count = np.concatenate([self.count, count])[order]
+
+    def _spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``word_spans``, with punctuation behind a letter as a word of its own where the tokenizer splits there."""
+        starts, ends, first = word_spans(data, offsets)
+        if not self.splits_punctuation or not len(data):
+            return starts, ends, first
+        letter = _LETTERS[data]
+        # Two-byte Latin letters; the two left out are the signs for times and division.
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cuts = np.flatnonzero(letter[:-1] & _PUNCTUATION[data[1:]]) + 1
+        starts, ends = np.sort(np.r_[starts, cuts]), np.sort(np.r_[ends, cuts])
+        filled = starts < ends
+        starts, ends = starts[filled], ends[filled]
+        return starts, ends, np.searchsorted(starts, offsets)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a column in one array, and where each text's begin."""
         data, offsets = text_bytes(column)
-        starts, ends, first = word_spans(data, offsets)
-        words, one, number = np.unique(span_hashes(data, starts, ends, fold_case=False), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        starts, ends, first = self._spans(data, offsets)
+        hashes = span_hashes(data, starts, ends, fold_case=self.ignores_case and _SPECIAL not in raw)
+        words, one, number = np.unique(hashes, return_index=True, return_inverse=True)
         place = np.searchsorted(self.words, words)
         new = np.flatnonzero(self.words[np.minimum(place, len(self.words) - 1)] != words) if len(self.words) else np.arange(len(words))
         if len(new):
-            spell = lambda k: data[starts[one[k]] : ends[one[k]]].tobytes().decode()
             if len(self.words) + len(new) > _MOST_WORDS:
                 self._forget()
                 new = np.arange(len(words))
-            self._learn(words[new], [spell(k) for k in new])
+            self._learn(words[new], [raw[a:b].decode() for a, b in zip(starts[one[new]].tolist(), ends[one[new]].tolist())])
             place = np.searchsorted(self.words, words)
         begin, count = self.begin[place][number], self.count[place][number]
         before = np.r_[0, np.cumsum(count)]

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from stratum.llm.long_text import encode_long
 from stratum.llm.packing import pack_documents
 from stratum.llm.quality_rules import BASE_RULES, RULES, by_rejection_per_cost, passes, text_statistics
 from stratum.llm.tokens import encode_texts
-from stratum.llm.word_tokens import tokenizer_path
+from stratum.llm.word_tokens import WordEncoder, tokenizer_path
 from tests.conftest import data_dir
 
 #: Invented texts: empty, blank, repeating, with other scripts, special strings and one long word.
@@ -54,6 +55,19 @@ def test_ids_equal_the_tokenizers(docs, nothing, tokenizer):
     assert encode_texts(nothing, tokenizer_path()).count() == 0
 
 
+def test_known_words_keep_their_ids_in_any_company(tokenizer):
+    # Made-up mixtures of letters, marks and signs that tokenizers treat specially.
+    parts = ["a", "B", "'", "s", "'S", "'re", "\u00e9", "e\u0301", "\u0130", "\u0301", ",", "|", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += ["<|", " ", "\n", "\x01", "1", "\u2014", "\u00d7", "\u00f7", "\u03a3", "\u4e2d", "\u00a0", "\x85", "!!", "_"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    encoder = WordEncoder(tokenizer_path())
+    for at in range(0, len(texts), 500):
+        ids, first = encoder.encode(pa.array(texts[at : at + 500]))
+        for k, text in enumerate(texts[at : at + 500]):
+            assert ids[first[k] : first[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_joined_halves_equal_the_whole(tokenizer):
     rng = random.Random(4)
     for alphabet in ("ab", "abcdefghij", "aaaa'st!?…", "éèüÖİΣσς한글漢字́x12", "<|endoftext|>a"):
