@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 from stratum.llm.tables import stored
 from stratum.llm.tokens import encode_texts
 
+_POSTINGS = 500_000
+
 
 def _term_counts(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, term and count of every distinct term of each document."""
-    pairs, n = np.unique(np.repeat(np.arange(len(lengths)), lengths) << 32 | ids, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, n
+    pairs = np.repeat(np.arange(len(lengths), dtype=np.int64) << 32, lengths)
+    pairs |= ids
+    pairs.sort()
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    n = np.diff(first, append=len(pairs)).astype(np.int32)
+    pairs = pairs[first]
+    return (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,7 +40,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows = batch.column("ids").slice(at, 500).to_pylist()
-            ids = np.frombuffer(b"".join(rows), np.uint32).astype(np.int64)
+            ids = np.frombuffer(b"".join(rows), np.uint32)
             n = np.bincount(_term_counts(ids, np.array([len(r) // 4 for r in rows]))[1])
             if len(n) > len(found):
                 found, n = n, found
@@ -59,9 +66,13 @@ class Index:
     def closest(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents from the most similar to the least; equals by their place."""
         lo, hi = self.first[self.terms[seed]], self.first[self.terms[seed] + 1]
-        size = hi - lo
-        at = np.repeat(lo - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        score = np.bincount(self.doc[at], self.weight[at], self.size)
+        score = np.zeros(self.size)
+        # A long seed has most terms of the shard, so its postings are read some at a time.
+        part = np.cumsum(hi - lo) // _POSTINGS
+        for k in np.unique(part):
+            begin, size = lo[part == k], (hi - lo)[part == k]
+            at = np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            score += np.bincount(self.doc[at], self.weight[at], self.size)
         rest = np.flatnonzero(unused)
         return rest[np.argsort(-score[rest], kind="stable")]
 
@@ -96,7 +107,7 @@ def _pack(idf: np.ndarray, mean_length: float, window: int):
         table = table.sort_by([("doc_id", "ascending")])
         rows = table.column("ids").to_pylist()
         lengths = np.array([len(r) // 4 for r in rows], np.int64)
-        index = Index(np.frombuffer(b"".join(rows), np.uint32).astype(np.int64), lengths, idf, mean_length)
+        index = Index(np.frombuffer(b"".join(rows), np.uint32), lengths, idf, mean_length)
         pieces = np.array(fill_windows(index, lengths, window), np.int64).reshape(-1, 5)
         shard = table.column("shard")[0].as_py()
         return pa.table(
