@@ -94,6 +94,13 @@ def keep(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def utc_wall_clock(df: DataFrame, column: str = CURSOR) -> DataFrame:
+    """Turn a timestamp with a time zone into its wall-clock value in UTC; others stay as they are."""
+    if not isinstance(df.schema[column].dataType, T.TimestampType):
+        return df
+    return df.withColumn(column, F.timestamp_add("MICROSECOND", F.unix_micros(column), ntz_literal("1970-01-01 00:00:00")))
+
+
 def newer_than(
     df: DataFrame,
     mark: dt.datetime | None,
@@ -102,12 +109,14 @@ def newer_than(
 ) -> DataFrame:
     """Rows strictly after the high-water mark; no mark keeps every row.
 
+    For a column with a time zone, the mark is a wall-clock value in UTC.
     When the table is partitioned by month, a second predicate on the month key
     lets Spark prune whole partitions older than the mark's month.
     """
     if mark is None:
         return df
-    out = df.where(F.col(column) > ntz_literal(mark))
+    zoned = isinstance(df.schema[column].dataType, T.TimestampType)
+    out = df.where(F.col(column) > (F.lit(mark.replace(tzinfo=dt.UTC)) if zoned else ntz_literal(mark)))
     if month_column is not None and month_column in df.columns:
         out = out.where(F.col(month_column) >= F.lit(month_text(mark)))
     return out

@@ -9,13 +9,13 @@ Plan shape, chosen for data far larger than memory:
 
 * The fact is reduced to its current versions with a shuffle on its key (there is
   no way around that: versions of one order can be in any file).
-* Where the dimension chain contains a *growing* table (customer, person, address,
-  credit card), the fact is first aggregated by (foreign key, ``modifieddate``).
-  Spark does that partially on the map side, so a customer owning a third of all
-  orders, or the ``-1`` sentinel of orders without a salesperson, collapses to one
-  row per timestamp before any join shuffle.  The joins then see far fewer rows.
-* Where every dimension is a fixed-size reference table, the fact joins directly;
-  each reference table is reduced to its current versions (a shuffle of a few
+* The fact joins its dimensions directly and is aggregated once, after the join.
+  Hardly any orders share a foreign key and a timestamp, so aggregating them before
+  the join as well would cost a shuffle and remove next to nothing.
+* Orders without a salesperson, card or person carry the sentinel ``-1``, which no
+  dimension holds.  They are dropped before the join, where they would all meet in
+  one task.  A customer who owns much of the orders is left to Spark's skew join.
+* Each reference table is reduced to its current versions (a shuffle of a few
   hundred rows), Spark's size check broadcasts it, and the aggregation runs map-side
   right after the join.
 
@@ -48,6 +48,8 @@ BRIDGE = "sales_specialofferproduct"
 EMPLOYEE = "humanresources_employee"
 ROUNDED = T.DecimalType(19, 0)
 DELAY_DAYS = 14
+#: Stands for a missing foreign key in silver tables; no dimension row has it.
+MISSING = -1
 
 
 class CurrentTables(dict):
@@ -91,18 +93,14 @@ def sales_by_country(tables: Tables) -> DataFrame:
 
 def sales_per_customer(tables: Tables) -> DataFrame:
     """Rounded sales per person customer and header timestamp."""
-    facts = (
-        _cur(tables, HEADER)
-        .groupBy("customerid", CURSOR)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("subtotal").alias("_sum"))
-    )
-    customer = _cur(tables, "sales_customer").select("customerid", F.col("personid").alias("businessentityid"))
+    facts = _cur(tables, HEADER).select("customerid", "subtotal", CURSOR)
+    customer = _cur(tables, "sales_customer").where(F.col("personid") != MISSING).select("customerid", F.col("personid").alias("businessentityid"))
     person = _cur(tables, "person_person").select("businessentityid", "firstname", "lastname")
     dim = customer.join(person, "businessentityid")
     return (
         facts.join(dim, "customerid")
         .groupBy("businessentityid", "firstname", "lastname", CURSOR)
-        .agg(_rounded_total("_sum").alias("total"))
+        .agg(_rounded_total("subtotal").alias("total"))
         .select(
             F.col("businessentityid").alias("customer_id"),
             _name_of("firstname", "lastname").alias("customer_name"),
@@ -119,31 +117,28 @@ def sales_per_employee(tables: Tables) -> DataFrame:
     table every salesperson counts.  Salesperson, employee and person are joined
     first, so the fact meets a dimension of at most one row per salesperson.
     """
-    facts = (
-        _cur(tables, HEADER)
-        .groupBy(F.col("salespersonid").alias("businessentityid"), CURSOR)
-        .agg(F.count(F.lit(1)).alias("quantity_sales"))
-    )
+    facts = _cur(tables, HEADER).where(F.col("salespersonid") != MISSING).select(F.col("salespersonid").alias("businessentityid"), CURSOR)
     salesperson = _cur(tables, "sales_salesperson").select("businessentityid")
     if tables.get(EMPLOYEE) is not None:
         salesperson = salesperson.join(_cur(tables, EMPLOYEE).select("businessentityid"), "businessentityid")
     person = _cur(tables, "person_person").select("businessentityid", "firstname", "lastname")
     employee = salesperson.join(person, "businessentityid")
-    return facts.join(employee, "businessentityid").select(
-        F.col("businessentityid").alias("employee_id"),
-        _name_of("firstname", "lastname").alias("employee_name"),
-        "quantity_sales",
-        CURSOR,
+    return (
+        facts.join(employee, "businessentityid")
+        .groupBy("businessentityid", "firstname", "lastname", CURSOR)
+        .agg(F.count(F.lit(1)).alias("quantity_sales"))
+        .select(
+            F.col("businessentityid").alias("employee_id"),
+            _name_of("firstname", "lastname").alias("employee_name"),
+            "quantity_sales",
+            CURSOR,
+        )
     )
 
 
 def sales_per_city_country(tables: Tables) -> DataFrame:
     """Orders and rounded sales per country, ship-to city and header timestamp."""
-    facts = (
-        _cur(tables, HEADER)
-        .groupBy(F.col("shiptoaddressid").alias("addressid"), CURSOR)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("subtotal").alias("_sum"))
-    )
+    facts = _cur(tables, HEADER).select(F.col("shiptoaddressid").alias("addressid"), "subtotal", CURSOR)
     address = _cur(tables, "person_address").select("addressid", "stateprovinceid", "city")
     state = _cur(tables, "person_stateprovince").select("stateprovinceid", "countryregioncode")
     country = _cur(tables, "person_countryregion").select("countryregioncode", F.col("name").alias("_country"))
@@ -151,7 +146,7 @@ def sales_per_city_country(tables: Tables) -> DataFrame:
     return (
         facts.join(place, "addressid")
         .groupBy("_country", "city", CURSOR)
-        .agg(F.sum("_n").alias("quantity_sales"), _rounded_total("_sum").alias("total_sales"))
+        .agg(F.count(F.lit(1)).alias("quantity_sales"), _rounded_total("subtotal").alias("total_sales"))
         .select(
             full_upper("_country").alias("country_sale"),
             full_upper("city").alias("city_sale"),
@@ -190,16 +185,12 @@ def quantity_sales_per_ship_method(tables: Tables, delay_days: float = DELAY_DAY
 
 def sales_per_card_type(tables: Tables) -> DataFrame:
     """Order count per credit card type and header timestamp."""
-    facts = (
-        _cur(tables, HEADER)
-        .groupBy("creditcardid", CURSOR)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    facts = _cur(tables, HEADER).where(F.col("creditcardid") != MISSING).select("creditcardid", CURSOR)
     card = _cur(tables, "sales_creditcard").select("creditcardid", "cardtype")
     return (
         facts.join(card, "creditcardid")
         .groupBy("cardtype", CURSOR)
-        .agg(F.sum("_n").alias("sales_quantity"))
+        .agg(F.count(F.lit(1)).alias("sales_quantity"))
         .select(full_upper("cardtype").alias("card_type"), "sales_quantity", CURSOR)
     )
 

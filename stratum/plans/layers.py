@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.catalog import CURSOR, LAST_UPDATE, MONTH_KEY, spec
-from stratum.functions.columns import newer_than, stamp_last_update, with_month_key
+from stratum.functions.columns import newer_than, stamp_last_update, utc_wall_clock, with_month_key
 from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
@@ -96,7 +96,7 @@ def _restamp(df: DataFrame, load_ts: dt.datetime) -> DataFrame:
 
 def extract_full(source, lake: Lake, table: str, load_ts: dt.datetime) -> LoadReport:
     """Source → landing: every source row, stamped and month-keyed, replacing the table."""
-    df = _restamp(with_month_key(source.read(table)), load_ts)
+    df = _restamp(with_month_key(utc_wall_clock(source.read(table), spec(table).cursor)), load_ts)
     rows, mark = _write(df, lake.path("landing", table), "overwrite", check=False)
     return LoadReport("landing", table, rows, mark, "ok")
 
@@ -210,10 +210,10 @@ def _not_stored(
     """
     s = spec(table)
     if lookback is None or mark is None:
-        return newer_than(rows, mark, s.cursor, MONTH_KEY)
+        return utc_wall_clock(newer_than(rows, mark, s.cursor, MONTH_KEY), s.cursor)
     since, version = mark - lookback, [*s.keys, s.cursor]
     stored = newer_than(lake.require(spark, layer, table), since, s.cursor, MONTH_KEY)
-    return newer_than(rows, since, s.cursor, MONTH_KEY).join(stored.select(*version).distinct(), version, "left_anti")
+    return utc_wall_clock(newer_than(rows, since, s.cursor, MONTH_KEY), s.cursor).join(stored.select(*version).distinct(), version, "left_anti")
 
 
 def _append_new(layer: str, name: str, new: DataFrame, path: str, mark) -> LoadReport:

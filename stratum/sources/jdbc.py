@@ -2,7 +2,8 @@
 
 Reads can be split into parallel range partitions on a numeric column; filters
 written as ``Column`` expressions (such as the high-water mark) are pushed into the
-database by Spark, so only changed rows travel.  Writes append in parallel batches.
+database by Spark, so only changed rows travel.  Timestamps without time zone are read
+as such, so no machine's or session's zone shifts them.  Writes append in parallel batches.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ class JdbcSource:
             .option("url", self.url)
             .option("dbtable", self.qualified(name))
             .option("fetchsize", str(self.fetch_size))
+            .option("preferTimestampNTZ", "true")
             .options(**dict(self.properties))
         )
         split = self.splits.get(name)

@@ -88,3 +88,9 @@ def test_marts_on_shared_current_tables_do_not_reduce_the_headers_again(spark, c
     assert reduces in simple_plan(own.build(layers.mart_tables(spark, lake, own)))
     for m in header_marts:
         assert reduces not in simple_plan(mart(m.name).build(shared)), m.name
+
+
+@pytest.mark.parametrize("name, key", [("gold_sales_per_employee", "salespersonid"), ("gold_sales_per_card_type", "creditcardid")])
+def test_orders_without_a_partner_are_dropped_before_the_join(spark, capsys, name, key):
+    plan = plan_of(getattr(gold, name)(spark, data_dir("sf0.001")), capsys)
+    assert re.search(rf"NOT \(\w*{key}#?\d* = -1\)|NOT \(.*= -1\)", plan)
