@@ -1,7 +1,9 @@
 """Packing documents into full training sequences beside the documents they resemble.
 
-Documents are dealt over shards, and each shard has an inverted index of its documents'
-tokens, weighted by BM25 with frequencies from the whole corpus.  A sequence starts with a
+Documents are dealt over shards by content, so that similar ones meet in a shard however many
+there are: a weighted MinHash of their BM25 terms puts them in order, and the order is cut into
+shards of about equal size.  Each shard has an inverted index of its documents' tokens,
+weighted by BM25 with frequencies from the whole corpus.  A sequence starts with a
 seed document; the index returns the unused documents closest to it, and these fill the
 window in order.  The one that runs over the end is cut and seeds the next sequence with what
 is left of it, so only a shard's last sequence can stay short.
@@ -14,13 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import stored
 from stratum.llm.tokens import encode_texts
+from stratum.llm.words import mix
 
 _POSTINGS = 500_000
+#: Places in the order of documents that are looked at for each shard to cut it.
+_SAMPLES = 200
 
 
 def _term_counts(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,15 +56,92 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["term", "n"])
 
 
+def _weights(ids: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float, k: float = 1.2, b: float = 0.75) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and BM25 weight of every telling term of each document."""
+    doc, term, n = _term_counts(ids, lengths)
+    telling = idf[term] > 0
+    doc, term, n = doc[telling], term[telling], n[telling]
+    return doc, term, idf[term] * n * (k + 1) / (n + k * (1 - b + b * lengths[doc] / mean_length))
+
+
+def content_keys(ids: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float, salt: np.ndarray) -> np.ndarray:
+    """A number for each document by which similar documents come close to each other.
+
+    Two documents agree in their first term about as often as their weighted terms overlap; the
+    second orders those with the same first, and ``salt`` parts documents that agree in both.
+    """
+    doc, term, weight = _weights(ids, lengths, idf, mean_length)
+    keys = salt >> np.uint64(41)
+    if len(doc):
+        chance = ((mix(term.astype(np.uint64) + np.uint64(1)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+        score = weight / -np.log(chance)
+        first = np.flatnonzero(np.diff(doc, prepend=-1))
+        for shift in (43, 23):
+            best = np.repeat(np.maximum.reduceat(score, first), np.diff(first, append=len(doc)))
+            at = np.flatnonzero(score == best)
+            at = at[np.diff(doc[at], prepend=-1) > 0]
+            keys[doc[at]] |= (term[at].astype(np.uint64) & np.uint64(0xFFFFF)) << np.uint64(shift)
+            score[at] = 0
+    return keys.astype(np.int64)
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with the lengths of their ids and a random number for each."""
+    rng = np.random.default_rng(TaskContext.get().partitionId())
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            lengths = pc.binary_length(part.column("ids")).to_numpy().astype(np.int64) // 4
+            yield part, lengths, rng.integers(0, 1 << 64, part.num_rows, np.uint64)
+
+
+def _keys(part: pa.RecordBatch, lengths: np.ndarray, idf: np.ndarray, mean_length: float, salt: np.ndarray) -> np.ndarray:
+    ids = np.frombuffer(b"".join(part.column("ids").to_pylist()), np.uint32)
+    return content_keys(ids, lengths, idf, mean_length, salt)
+
+
+def _sampler(idf: np.ndarray, mean_length: float, step: float):
+    """Keys of the documents that hold every ``step``-th token, and how many of these each holds."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = np.random.default_rng([TaskContext.get().partitionId(), 1]).uniform(0, step)
+        for part, lengths, salt in _documents(batches):
+            ends = before + np.cumsum(lengths)
+            n = np.diff(ends // step, prepend=before // step).astype(np.int64)
+            before = ends[-1]
+            at = np.flatnonzero(n)
+            keys = _keys(part.take(pa.array(at)), lengths[at], idf, mean_length, salt[at])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n[at])], ["key", "n"])
+
+    return sample
+
+
+def _placer(idf: np.ndarray, mean_length: float, cuts: np.ndarray):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, lengths, salt in _documents(batches):
+            shard = np.searchsorted(cuts, _keys(part, lengths, idf, mean_length, salt), "right")
+            yield part.append_column("shard", pa.array(shard, pa.int64()))
+
+    return place
+
+
+def deal_by_content(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_tokens: float, shards: int) -> DataFrame:
+    """``encoded`` with ``shard``: similar documents together, about as many tokens in each."""
+    if shards == 1:
+        return encoded.withColumn("shard", F.lit(0).cast("long"))
+    step = max(1.0, n_tokens / shards / _SAMPLES)
+    seen = encoded.mapInArrow(_sampler(idf, mean_length, step), "key long, n long").toPandas().sort_values("key")
+    keys, upto = seen["key"].to_numpy(), np.cumsum(seen["n"].to_numpy())
+    cuts = keys[np.searchsorted(upto, upto[-1] * np.arange(1, shards) / shards)]
+    return encoded.mapInArrow(_placer(idf, mean_length, cuts), "doc_id long, ids binary, shard long")
+
+
 class Index:
     """BM25 weights of a shard's documents, by term."""
 
-    def __init__(self, ids: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float, k: float = 1.2, b: float = 0.75):
-        doc, term, n = _term_counts(ids, lengths)
-        telling = idf[term] > 0
-        doc, term, n = doc[telling], term[telling], n[telling]
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float):
+        doc, term, weight = _weights(ids, lengths, idf, mean_length)
         self.terms = np.split(term, np.searchsorted(doc, np.arange(1, len(lengths))))
-        weight = idf[term] * n * (k + 1) / (n + k * (1 - b + b * lengths[doc] / mean_length))
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
         self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
@@ -144,8 +228,8 @@ def pack_documents(
     idf = np.zeros(int(found["term"].max()) + 1 if len(found) else 1)
     idf[found["term"]] = np.maximum(0, np.log((n_docs - found["n"] + 0.5) / (found["n"] + 0.5)))
     shards = max(1, math.ceil(n_tokens / shard_tokens))
-    placed = encoded.withColumn("shard", F.expr(f"pmod(xxhash64(doc_id, ids), {shards})"))
-    return placed.groupBy("shard").applyInArrow(
-        _pack(idf, n_tokens / max(n_docs, 1), window),
+    mean_length = n_tokens / max(n_docs, 1)
+    return deal_by_content(encoded, idf, mean_length, n_tokens, shards).groupBy("shard").applyInArrow(
+        _pack(idf, mean_length, window),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

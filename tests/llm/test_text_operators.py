@@ -119,6 +119,21 @@ def test_similar_documents_share_a_sequence(spark):
     assert sum(max(c.values()) for c in by_sequence.values()) > 0.7 * sum(r.length for r in packed)
 
 
+def test_similar_documents_meet_in_one_of_many_shards(spark):
+    # Texts invented for the test: 40 topics, each with words of its own.
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{'bcdfghjklm'[i % 10]}{'aeio'[i // 10 % 4]}{rng.choice('bcdfghjk')}" for _ in range(60))) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    packed = pack_documents(docs, tokenizer_path(), window=1024, shard_tokens=8_000).collect()
+    by_sequence: dict[int, Counter] = {}
+    tokens: Counter = Counter()
+    for r in packed:
+        by_sequence.setdefault(r.sequence_id, Counter())[r.doc_id % 40] += r.length
+        tokens[r.sequence_id >> 32] += r.length
+    assert len(tokens) > 15 and max(tokens.values()) < 2 * 8_000
+    assert sum(max(c.values()) for c in by_sequence.values()) > 0.6 * sum(tokens.values())
+
+
 def statistics(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
