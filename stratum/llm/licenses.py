@@ -1,15 +1,21 @@
 """Licences of files from their headers, or from the nearest licence file above them.
 
-Lines that speak of licences, and whole licence files, are compared with known wordings as
-sparse TF-IDF vectors by their cosine.  A file without a licence line of its own takes the
-licence of the closest directory above it that has a licence file.
+Lines, paragraphs and comments that speak of licences, and whole licence files, are compared
+with known headers and full licence texts as sparse TF-IDF vectors by their cosine.  An SPDX line
+states its licence outright.  A file without a licence of its own takes that of the closest
+directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.llm.tables import stored
+
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 #: Licence identifiers with wordings by which files name or state them.
 WORDINGS = [
     ("MIT", "Released under the MIT License."),
@@ -22,15 +28,64 @@ WORDINGS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'),
+    ("Apache-2.0", 'Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at'),
+    ("GPL-2.0", "This program is free software; " + _GNU.format("General Public", "2")),
+    ("GPL-3.0", "This program is free software: " + _GNU.format("General Public", "3")),
+    ("AGPL-3.0", "This program is free software: " + _GNU.format("Affero General Public", "3")),
+    ("LGPL-2.1", "This library is free software; " + _GNU.format("Lesser General Public", "2.1")),
+    ("LGPL-3.0", "This library is free software: " + _GNU.format("Lesser General Public", "3")),
 ]
 #: Every wording has a word of this kind, so other lines cannot match one.
 TELLING = "(?i)licen[cs]e|permission|permitted|redistribution"
 LICENCE_FILE = "(?i)^(licen[cs]e|copying)([.-].*)?$"
+SPDX = r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licence identifiers with the whole text of each licence.
+
+    Some licences differ from a sibling in little but their name and a clause, so these are
+    worded after the sibling, closely enough to tell them apart.
+    """
+    texts = {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in (Path(__file__).parent / "licence_texts").glob("*.txt")}
+    network = " Remote Network Interaction. If you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding Source."
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC").replace("GNU General", "GNU Affero General") + network
+    alike = texts["CC-BY-SA-4.0"]
+    plain = alike.replace("Attribution-ShareAlike", "Attribution")
+    for begin, end in (("  c. BY-SA Compatible", "  d. "), ("  g. License Elements", "  h. "), ("  b. ShareAlike.", "Section 4 --")):
+        at = plain.index(begin)
+        plain = plain[:at] + plain[plain.index(end, at) :]
+    selling = " for NonCommercial purposes only" * 3 + " NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation. The exchange by digital file-sharing is NonCommercial provided there is no payment of monetary compensation." + " other than NonCommercial purposes"
+    changing = " produce and reproduce, but not Share, Adapted Material. You do not have permission under this Public License to Share Adapted Material."
+    texts["CC-BY-4.0"] = plain
+    texts["CC-BY-NC-4.0"] = plain.replace("Attribution 4.0", "Attribution-NonCommercial 4.0") + selling
+    texts["CC-BY-ND-4.0"] = plain.replace("Attribution 4.0", "Attribution-NoDerivatives 4.0") + changing
+    texts["CC-BY-NC-SA-4.0"] = alike.replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike") + selling
+    texts["CC-BY-NC-ND-4.0"] = plain.replace("Attribution 4.0", "Attribution-NonCommercial-NoDerivatives 4.0") + selling + changing
+    return sorted(texts.items())
 
 
 def wordings(spark: SparkSession) -> DataFrame:
-    rows = F.explode(F.array(*(F.struct(F.lit(i).alias("licence"), F.lit(t).alias("wording")) for i, t in WORDINGS)))
-    return spark.range(1).select(rows.alias("w")).select("w.*")
+    # The first paragraph that grants rights stands alone in many files.
+    grants = [(i, part) for i, text in full_texts() if i in ("MIT", "ISC") for part in text.split("\n\n") if part.startswith("Permission")]
+    rows = F.explode(F.array(*(F.struct(F.lit(i).alias("licence"), F.lit(t).alias("wording")) for i, t in [*WORDINGS, *grants, *full_texts()])))
+    return stored(spark.range(1).select(rows.alias("w")).select("w.*"), "licence-wordings")
+
+
+def statements(text: Column) -> Column:
+    """Every line, paragraph and comment of a text that speaks of licences.
+
+    Lines that name a copyright holder part paragraphs, as does the end of a comment.
+    """
+    parted = F.regexp_replace(text, r"\r|(?im)^[^\p{L}\n]*(?:copyright[^\n]*(?:\d{4}|\(c\)|©)|\(c\)|©)[^\n]*$", "")
+    parted = F.regexp_replace(parted, r"\*/|-->", "\n\n")
+    parted = F.regexp_replace(parted, r"(?m)^([ \t]*(//|#|--|;|%)[^\n]*\n)(?![ \t]*\2)", "$1\n")
+    bare = F.regexp_replace(parted, r"(?m)^[^\p{L}\p{N}\n]+", "")
+    gap = r"\n[ \t]*\n"
+    parts = F.concat(F.split(text, "\n"), F.split(parted, gap), F.split(bare, gap))
+    return F.filter(F.array_distinct(parts), lambda part: part.rlike(TELLING))
 
 
 def terms(text: Column) -> Column:
@@ -53,7 +108,12 @@ def closest_wording(parts: DataFrame, known: DataFrame, least: float) -> DataFra
     size = own.groupBy("path", "whole", "part").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
     product = own.join(F.broadcast(weighted), "term").groupBy("path", "whole", "part", "licence", "wording_id").agg(F.sum(F.col("w") * F.col("known_w")).alias("product"))
     close = product.join(size, ["path", "whole", "part"]).withColumn("similarity", F.col("product") / F.col("size")).where(F.col("similarity") >= least)
-    best = Window.partitionBy("path", "whole").orderBy(F.desc("similarity"), "licence")
+    return best_licence(close)
+
+
+def best_licence(close: DataFrame) -> DataFrame:
+    """The licence that most of a file's words speak for, so that a full text outweighs its first paragraph."""
+    best = Window.partitionBy("path", "whole").orderBy(F.desc(F.round("product", 6)), F.desc("similarity"), "licence")
     return close.withColumn("r", F.row_number().over(best)).where("r = 1").select("path", "whole", "licence", "similarity")
 
 
@@ -65,9 +125,10 @@ def directory(path: Column) -> Column:
 def scan_licences(files: DataFrame, known: DataFrame | None = None, path_col: str = "path", text_col: str = "text", least: float = 0.7) -> DataFrame:
     """``(path, licence, similarity, licence_from)`` for every path.
 
+    ``licence`` is an SPDX identifier without "-only" or "-or-later", or an expression of them.
     ``licence_from`` is the path itself if the file names or states a licence, or that of the licence
-    file it inherits from; all three are null where neither exists.  The best of several wordings
-    counts, and among equals the first licence by name.  Paths are separated by slashes; a
+    file it inherits from; all three are null where neither exists.  The wording with most
+    in common counts, and among equals the first licence by name.  Paths are separated by slashes; a
     repeated path counts as one file, null paths are left out, null texts are empty.  ``known`` is a
     small table of ``licence`` and ``wording``.
     """
@@ -75,9 +136,12 @@ def scan_licences(files: DataFrame, known: DataFrame | None = None, path_col: st
     known = wordings(files.sparkSession) if known is None else known
     is_licence = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
     telling = files.where(F.col("text").rlike(TELLING)).withColumn("whole", is_licence)
-    split = F.when(F.col("whole"), F.array("text")).otherwise(F.filter(F.split("text", "\n"), lambda line: line.rlike(TELLING)))
+    split = F.when(F.col("whole"), F.array("text")).otherwise(statements(F.col("text")))
     parts = telling.select("path", "whole", F.explode(split).alias("text")).withColumn("part", F.xxhash64("text")).dropDuplicates(["path", "part"])
-    found = closest_wording(parts, known, least)
+    stated = telling.select("path", "whole", F.regexp_extract("text", SPDX, 1).alias("licence")).where("licence <> ''")
+    stated = stated.select("path", "whole", F.regexp_replace("licence", r"-only\b|-or-later\b|\+", "").alias("licence"), F.lit(1.0).alias("similarity"), F.lit(1.0).alias("product"))
+    stated = best_licence(stated)
+    found = stated.union(closest_wording(parts, known, least).join(stated, ["path", "whole"], "left_anti").select(stated.columns))
     own = found.select("path", "licence", "similarity")
     above = found.where("whole").select(directory(F.col("path")).alias("above"), F.struct("licence", "similarity", F.col("path").alias("licence_from")).alias("given"))
     above = above.groupBy("above").agg(F.min_by("given", F.col("given.licence_from")).alias("given"))

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import hashlib
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stratum.llm import queries, web_archive
-from stratum.llm.licenses import scan_licences
+from stratum.llm.licenses import full_texts, scan_licences
 from stratum.llm.shard_table import claim_slots, place_rows
 from stratum.llm.top_products import best_products, top_products
 from tests.conftest import data_dir
@@ -98,3 +99,26 @@ def test_licences_from_headers_and_folders(spark):
         "a/b/c/COPYING": ("GPL-3.0", "a/b/c/COPYING"), "a/b/c/d/e.txt": ("GPL-3.0", "a/b/c/COPYING"), "q/r.txt": (None, None), "top.txt": (None, None),
     }
     assert scan_licences(table.limit(0)).count() == 0
+
+
+def test_full_licence_files_and_wrapped_headers(spark):
+    # Holders and code are invented for the test; the licences are wrapped anew.
+    wrap = lambda text: "\n\n".join(textwrap.fill(part, 64) for part in text.split("\n\n"))
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2021 Some Body and others\n\n{wrap(text)}") for name, text in full_texts()]
+    files += [(f"{name}/src/code.py", "x = 1") for name, _ in full_texts()]
+    expected = {path: path.split("/")[0] for path, _ in files}
+    gpl = ["Copyright (C) 2020  Some Body", "", "This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by", "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.", "", "This program is distributed in the hope that it will be useful,", "but WITHOUT ANY WARRANTY."]
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n#include <stdio.h>\nint main(void) { return printf(\"a\"); }\n"
+    bsd = dict(full_texts())["BSD-2-Clause"]
+    headers = {
+        "h/gpl.py": ("GPL-3.0", "".join(f"# {line}\n" for line in gpl) + "import os\nprint(os.name)\n"),
+        "h/gpl2.c": ("GPL-2.0", "/*\n" + "".join(f" * {line}\n" for line in gpl).replace("version 3", "version 2") + " */\nint x;\n"),
+        "h/mpl.c": ("MPL-2.0", mpl),
+        "h/bsd.go": ("BSD-2-Clause", "".join(f"// {line}\n" for line in wrap(bsd).split("\n")) + "package main\n"),
+        "h/a.rs": ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}\n"),
+        "h/b.c": ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-only */\nint y;\n"),
+    }
+    expected |= {path: licence for path, (licence, _) in headers.items()}
+    files += [(path, text) for path, (_, text) in headers.items()]
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == expected
