@@ -35,10 +35,13 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group that shares at least 80 % of its five-word shingles.
 
-    Rows that repeat an id stay or go together, and rows without one stay.
+    Rows are told apart by a number of their own, so ids may repeat or be null.
     """
-    repeated = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    row = "_".join(["row", *docs.columns])
+    # The number is written, as it could change if it were computed again.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    repeated = near_duplicates(numbered, row).where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return numbered.join(repeated, row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -193,3 +193,13 @@ def test_pipeline_keeps_clean_columns_and_one_of_each_group(spark):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "score"]
         assert docs.where("score = 'own'").count() == docs.count() > 500
     assert os.path.exists(folder) and docs.groupBy("text").count().where("count > 1").count() == 0
+
+
+def test_one_of_each_group_stays_with_repeated_or_null_ids(spark):
+    # Texts invented for the test.
+    long = lambda word: " ".join(f"{word}{k}" for k in range(60))
+    rows = [(1, long("a")), (1, long("a")), (None, long("b")), (None, long("b") + " end"), (2, long("c")), (2, long("d")), (3, long("d")), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "-")[0] for r in kept.collect()) == ["-", "a", "b", "c", "d"]
