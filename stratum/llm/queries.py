@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.llm.centroid_clusters import cluster_vectors
+from stratum.llm.dataset_manifest import fold_path, prove_rows, row_digest
 from stratum.llm.language_model import language_model_scores
 from stratum.llm.line_quality import score_texts, train_line_field
 from stratum.llm.near_duplicates import near_duplicates
 from stratum.llm.packing import pack_documents
 from stratum.llm.quality_rules import RULES, by_rejection_per_cost, passes, text_statistics
+from stratum.llm.repeated_lines import drop_repeated_lines
 from stratum.llm.shard_table import place_rows
 from stratum.llm.tables import read
 from stratum.llm.tokens import decode_ids, encode_texts
@@ -81,3 +84,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archive(read(spark, folder, "pages"), path)
     records = read_archive(spark, path).where("payload_digest is not null")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each vector among sixteen, with its distance and the clusters' inertia."""
+    return cluster_vectors(read(spark, folder, "embeddings"))
+
+
+def texts_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of each document without the long lines that five documents or more hold."""
+    found = drop_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of each document and its proof, tested on documents of which one in seven is tampered with."""
+    docs = read(spark, folder, "documents")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf = lambda n_chars: row_digest("doc_id", "source", "lang", n_chars, "text")
+    proven = prove_rows(docs.select("doc_id", "lang", leaf("n_chars").alias("leaf"), leaf(tampered).alias("found")))
+    siblings = F.array_join(F.flatten(F.transform("path", lambda step: F.array(step.before, step.after))), "")
+    folded = proven.withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": fold_path(F.col("found"), F.col("path"))})
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
