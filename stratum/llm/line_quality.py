@@ -168,7 +168,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, length, first = describe_lines(batch.column("text"))
         rows = np.column_stack([own, length]).astype(np.float32)
         parts = [rows[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(parts, pa.binary())], ["good", "lines"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), pa.array(parts, pa.binary())], ["id", "good", "lines"])
 
 
 def _score(field: Field):
@@ -181,16 +181,21 @@ def _score(field: Field):
     return score
 
 
-def train_line_field(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most_texts: int = 8_000, most_bytes: int = 50_000) -> Field:
-    """Fit on a bounded sample: ``most_texts`` labelled texts of ``most_bytes`` at most, by hash order.
+def train_line_field(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", most_texts: int = 8_000, most_bytes: int = 50_000
+) -> Field:
+    """Fit on a bounded sample: the texts of ``most_texts`` labelled ids, by hash order, that have ``most_bytes`` at most.
 
-    Rows whose label is null or neither 0 nor 1 are left out.  Without any row, every line is
-    as likely good as bad.
+    The ids are chosen from ``labels`` alone and looked up where ``docs`` lie, so no text is shuffled.  Labels that
+    are null or neither 0 nor 1 are left out; where an id has several labels or texts, one of them is
+    used.  Without any labelled text, every line is as likely good as bad.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("good"))
-    rows = rows.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes)
-    sample = rows.orderBy(F.xxhash64("text", "good")).limit(most_texts)
-    found = sample.mapInArrow(_describe, "good boolean, lines binary").toPandas()
+    rated = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
+    chosen = rated.orderBy(F.xxhash64("id"), "good").limit(most_texts).groupBy("id").agg(F.min("good").alias("good"))
+    short = docs.where(F.coalesce(F.octet_length(text_col), F.lit(0)) <= most_bytes).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = short.join(F.broadcast(chosen), "id")
+    lines = sample.mapInArrow(_describe, sample.select("id", "good", F.lit(b"").alias("lines")).schema)
+    found = lines.groupBy("id", "good").agg(F.min("lines").alias("lines")).toPandas().sort_values("id")
     if found.empty:
         return Field(np.zeros(3 * OWN + 1), np.zeros((2, 2)))
     lines = [np.frombuffer(x, np.float32).reshape(-1, OWN + 1) for x in found["lines"]]

@@ -38,7 +38,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    field = train_line_field(docs.join(labels, "doc_id"))
+    field = train_line_field(docs, labels)
     scored = score_texts(docs.withColumn("held_out", held_out), field)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

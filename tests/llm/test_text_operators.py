@@ -180,11 +180,24 @@ def test_quality_of_held_out_documents(spark, docs, nothing):
     got = [r for r in queries.document_quality(spark, folder).collect() if r.held_out and r.doc_id in labels]
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and r.predicted == (r.score >= 0.5) for r in got)
     assert np.mean([r.predicted == labels[r.doc_id] for r in got]) > 0.97
-    untrained = train_line_field(docs.withColumn("quality", F.lit(None).cast("int")))
+    untrained = train_line_field(docs, docs.select("doc_id", F.lit(None).cast("int").alias("quality")))
     assert {r.score for r in score_texts(docs, untrained).collect()} == {0.5}
     assert score_texts(nothing, untrained).count() == 0
 
 
+def test_quality_learnt_from_repeated_ids_and_labels(spark):
+    # Good texts are prose and bad ones are signs, all invented; some ids repeat or are null and one text is very long.
+    good, bad = "The cat sat on the mat.\nIt was warm and the day was long.", "$$$ ### !!!\n*** %%% ||| <<<"
+    rows = [(i, good if i % 2 else bad) for i in range(60)] + [(1, good), (1, None), (None, bad), (100, good * 5_000), (101, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)] + [(1, 1), (2, 1), (None, 1), (3, None), (4, 7), (999, 0)], "doc_id long, quality int")
+    scores = {}
+    for r in score_texts(docs, train_line_field(docs, labels)).collect():
+        scores.setdefault(r.doc_id, []).append(r.score)
+    assert sum(map(len, scores.values())) == len(rows) and all(0 <= s <= 1 for found in scores.values() for s in found)
+    assert all((scores[i][0] > 0.5) == (i % 2 == 1) for i in range(50, 60)) and scores[100][0] > 0.5
+
+
 def test_pipeline_keeps_clean_columns_and_one_of_each_group(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("score", F.lit("own"))
