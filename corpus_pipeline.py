@@ -20,8 +20,7 @@ from stratum.llm.word_tokens import tokenizer_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are likelier good than bad, by a classifier trained on the folder's labels."""
-    labels = read(spark, folder, "labels").select("doc_id", "quality")
-    field = train_line_field(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    field = train_line_field(read(spark, folder, "documents"), read(spark, folder, "labels"))
     scored = score_texts(docs.select("text", F.struct(*docs.columns).alias("row")), field)
     return scored.where("score >= 0.5").select("row.*")
 
