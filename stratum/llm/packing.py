@@ -25,20 +25,26 @@ from stratum.llm.tables import stored
 from stratum.llm.tokens import encode_texts
 from stratum.llm.words import mix
 
-_POSTINGS = 500_000
+#: Terms of a seed whose postings are read at once.
+_TERMS = 500
+_NEAR = 50
 #: Places in the order of documents that are looked at for each shard to cut it.
 _SAMPLES = 200
 
 
 def _term_counts(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, term and count of every distinct term of each document."""
-    pairs = np.repeat(np.arange(len(lengths), dtype=np.int64) << 32, lengths)
+    bits = int(ids.max(initial=0)).bit_length()
+    # Half as wide numbers sort twice as fast.
+    kind = np.uint32 if len(lengths) << bits <= 1 << 32 else np.uint64
+    pairs = np.repeat(np.arange(len(lengths), dtype=kind) << kind(bits), lengths)
     pairs |= ids
     pairs.sort()
-    first = np.flatnonzero(np.diff(pairs, prepend=-1))
-    n = np.diff(first, append=len(pairs)).astype(np.int32)
+    new = np.ones(len(pairs), bool)
+    np.not_equal(pairs[1:], pairs[:-1], out=new[1:])
+    first = np.flatnonzero(new)
     pairs = pairs[first]
-    return (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n
+    return (pairs >> kind(bits)).astype(np.int32), (pairs & kind((1 << bits) - 1)).astype(np.int32), np.diff(first, append=len(new)).astype(np.int32)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +79,8 @@ def content_keys(ids: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_len
     doc, term, weight = _weights(ids, lengths, idf, mean_length)
     keys = salt >> np.uint64(41)
     if len(doc):
-        chance = ((mix(term.astype(np.uint64) + np.uint64(1)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
-        score = weight / -np.log(chance)
+        chance = ((mix(np.arange(1, len(idf) + 1, dtype=np.uint64)) >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+        score = weight * (-1 / np.log(chance))[term]
         first = np.flatnonzero(np.diff(doc, prepend=-1))
         for shift in (43, 23):
             best = np.repeat(np.maximum.reduceat(score, first), np.diff(first, append=len(doc)))
@@ -137,28 +143,41 @@ def deal_by_content(encoded: DataFrame, idf: np.ndarray, mean_length: float, n_t
 
 
 class Index:
-    """BM25 weights of a shard's documents, by term."""
+    """BM25 weights of a shard's unused documents, by term."""
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float):
         doc, term, weight = _weights(ids, lengths, idf, mean_length)
-        self.terms = np.split(term, np.searchsorted(doc, np.arange(1, len(lengths))))
+        ends = np.searchsorted(doc, np.arange(len(lengths) + 1))
+        self.terms = [term[a:b] for a, b in zip(ends[:-1], ends[1:])]
         order = np.argsort(term, kind="stable")
-        self.doc, self.weight = doc[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        self.size = len(lengths)
-
-    def closest(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        self.doc, self.weight, self.term = doc[order].astype(np.intp), weight[order], term[order]
+        self.places = np.arange(len(idf) + 1)
+        self.first = np.searchsorted(self.term, self.places)
+        self.listed = len(lengths)
+
+    def forget_used(self, unused: np.ndarray) -> None:
+        """Leave out the postings of used documents, which no seed asks for any more."""
+        kept = unused[self.doc]
+        self.doc, self.weight, self.term = self.doc[kept], self.weight[kept], self.term[kept]
+        self.first = np.searchsorted(self.term, self.places)
+        self.listed = int(unused.sum())
+
+    def closest(self, seed: int, unused: np.ndarray) -> Iterator[int]:
         """Unused documents from the most similar to the least; equals by their place."""
-        lo, hi = self.first[self.terms[seed]], self.first[self.terms[seed] + 1]
-        score = np.zeros(self.size)
-        # A long seed has most terms of the shard, so its postings are read some at a time.
-        part = np.cumsum(hi - lo) // _POSTINGS
-        for k in np.unique(part):
-            begin, size = lo[part == k], (hi - lo)[part == k]
-            at = np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            score += np.bincount(self.doc[at], self.weight[at], self.size)
         rest = np.flatnonzero(unused)
-        return rest[np.argsort(-score[rest], kind="stable")]
+        if len(rest) < 0.85 * self.listed:
+            self.forget_used(unused)
+        score, terms = np.zeros(len(unused)), self.terms[seed]
+        # A long seed has most terms of the shard, so its postings are read some at a time.
+        for at in range(0, len(terms), _TERMS):
+            spans = list(map(slice, self.first[terms[at : at + _TERMS]].tolist(), self.first[terms[at : at + _TERMS] + 1].tolist()))
+            docs = np.concatenate([self.doc[s] for s in spans])
+            score += np.bincount(docs, np.concatenate([self.weight[s] for s in spans]), len(score))
+        far = -score[rest]
+        # Few neighbours fill a window, so the others are put in order only when they are asked for.
+        edge = np.partition(far, _NEAR)[_NEAR] if len(far) > _NEAR else np.inf
+        for part in (far <= edge, far > edge):
+            yield from rest[part][np.argsort(far[part], kind="stable")].tolist()
 
 
 def fill_windows(index: Index, lengths: np.ndarray, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -181,9 +200,9 @@ def fill_windows(index: Index, lengths: np.ndarray, window: int) -> list[tuple[i
             return pieces
         chosen = next(following, None)
         if chosen is None:
-            following = iter(index.closest(seed, unused))
+            following = index.closest(seed, unused)
             chosen = next(following)
-        seed, done = int(chosen), 0
+        seed, done = chosen, 0
 
 
 def _pack(idf: np.ndarray, mean_length: float, window: int):

@@ -17,7 +17,7 @@ import corpus_pipeline
 from stratum.llm import queries
 from stratum.llm.line_quality import marginals, score_texts, train_line_field
 from stratum.llm.long_text import encode_long
-from stratum.llm.packing import pack_documents
+from stratum.llm.packing import Index, pack_documents
 from stratum.llm.quality_rules import BASE_RULES, RULES, by_rejection_per_cost, passes, text_statistics
 from stratum.llm.tokens import encode_texts
 from stratum.llm.word_tokens import WordEncoder, tokenizer_path
@@ -108,6 +108,24 @@ def test_packing_places_every_id_once(docs, nothing, tokenizer):
     assert pack_documents(nothing, tokenizer_path()).count() == 0
 
 
+def test_neighbours_follow_plain_bm25():
+    rng = np.random.default_rng(6)
+    lengths = rng.integers(1, 60, 150)
+    docs = [(rng.zipf(1.3, n) % 90).astype(np.uint32) for n in lengths]
+    docs[7] = docs[3][: lengths[7]] if lengths[7] <= lengths[3] else docs[7]
+    counts, mean = [Counter(d.tolist()) for d in docs], float(np.mean(lengths))
+    held = np.array([sum(t in c for c in counts) for t in range(90)])
+    idf = np.maximum(0, np.log((len(docs) - held + 0.5) / (held + 0.5)))
+    index, unused = Index(np.concatenate(docs), np.array([len(d) for d in docs]), idf, mean), np.ones(len(docs), bool)
+    for seed in range(0, 150, 3):
+        unused[seed] = False
+        found = list(index.closest(seed, unused))
+        score = [sum(idf[t] * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for t in counts[seed] if c[t]) for c in counts]
+        assert sorted(found) == np.flatnonzero(unused).tolist()
+        assert np.allclose([score[d] for d in found], sorted((score[d] for d in found), reverse=True))
+        unused[found[:2]] = False
+
+
 def test_similar_documents_share_a_sequence(spark):
     rng = random.Random(3)
     topics = [[f"{a}{b}" for b in "bcdfghjk"] for a in ("xa", "ze", "qu", "vi")]
