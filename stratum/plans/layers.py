@@ -28,7 +28,7 @@ from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import CurrentTables, build_mart, mart
-from stratum.sources.lake import SchemaConflict, append_table, finish_appends, metrics_of, newest_partition, observed, overwrite_table, read_table
+from stratum.sources.lake import SchemaConflict, append_table, metrics_of, newest_partition, observed, overwrite_table, read_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
 
@@ -190,8 +190,7 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
 
 
 def _mark_of(spark: SparkSession, lake: Lake, layer: str, name: str) -> dt.datetime | None:
-    """The table's mark, after completing an append that a stopped load left half stored."""
-    finish_appends(spark, lake.path(layer, name))
+    """The greatest change time that the table holds; None without a table or rows."""
     target = lake.read(spark, layer, name)
     if target is None:
         return None

@@ -15,8 +15,8 @@ group an updated or new fact enters or leaves, by month:
 3. The current version of every fact whose current timestamp falls in an affected
    month is found by reading only month partitions from the earliest affected month
    on (a fact's newest version can only be later than any of its versions).
-4. The mart is built from those facts and the full dimensions, and the affected
-   month partitions of the gold table are replaced (dynamic partition overwrite).
+4. The mart is built from those facts and the full dimensions, and one write puts it in
+   the place of the affected months of the gold table, also of those without groups now.
 
 Dimension rows change groups too: a customer that arrives after its orders, a
 person whose name changed, a product added late.  Every dimension row loaded into
@@ -24,16 +24,13 @@ silver after the gold table was last written (its ``last_update`` is later than
 gold's) is followed back along the mart's join paths to the fact values that reach
 it, and the months of those facts are refreshed as well.  Following a path is a
 semi join per step on a small set of changed keys.
-
-Dynamic overwrite cannot empty a month that has no rows left; such a month is replaced by
-a file without rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.catalog import CURSOR, LAST_UPDATE, MONTH_KEY, spec
@@ -42,7 +39,7 @@ from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import mart
 from stratum.plans.layers import Lake, LoadReport, _restamp, gold_full, mart_tables
-from stratum.sources.lake import empty_partition, finish_appends, has_data, metrics_of, newest_partition, overwrite_partitions
+from stratum.sources.lake import metrics_of, newest_partition, observed, replace_months
 
 
 def affected_months(facts: DataFrame, keys: list[str], built_at_micros: int | None) -> list[str]:
@@ -112,7 +109,6 @@ def current_facts_in_months(facts: DataFrame, keys: list[str], months: list[str]
 def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetime) -> LoadReport:
     m = mart(name)
     keys = list(spec(m.fact).keys)
-    finish_appends(spark, lake.path("gold", name))
     gold = lake.read(spark, "gold", name)
     if gold is None:
         return gold_full(spark, lake, name, load_ts)
@@ -126,14 +122,6 @@ def refresh_mart(spark: SparkSession, lake: Lake, name: str, load_ts: dt.datetim
         return LoadReport("gold", name, 0, mark, "no_new_rows")
     inputs = dict(tables)
     inputs[m.fact] = current_facts_in_months(tables[m.fact], keys, months)
-    obs = Observation()
-    refreshed = _restamp(m.build(inputs), load_ts).observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.collect_set(MONTH_KEY).alias("months")
-    )
-    overwrite_partitions(refreshed, lake.path("gold", name))
-    metrics = metrics_of(obs)
-    for month in set(months) - set(metrics.get("months") or []):
-        # No group is left in this month; it may have had some before.
-        if has_data(spark, f"{lake.path('gold', name)}/{MONTH_KEY}={month}"):
-            empty_partition(gold.drop(MONTH_KEY), lake.path("gold", name), month)
-    return LoadReport("gold", name, int(metrics.get("rows", 0)), mark, "ok")
+    refreshed, obs = observed(_restamp(m.build(inputs), load_ts))
+    replace_months(refreshed, lake.path("gold", name), months)
+    return LoadReport("gold", name, int(metrics_of(obs).get("rows", 0)), mark, "ok")

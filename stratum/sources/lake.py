@@ -1,10 +1,11 @@
 """Lake tables: month-partitioned Parquet folders, read and written with schema checks.
 
-A lake table is a folder of Parquet files partitioned by ``month_key``.  Reads are
-lazy and keep ``month_key`` a string.  Writes go through Spark's file commit
-protocol, so a job that dies half way leaves its files under ``_temporary`` where
-readers never see them.  An append is first written whole beside the table's data and then
-moved into it; when the move stops half way, ``finish_appends`` completes it.
+A lake table is a folder of loads, ``_load=<n>/month_key=<yyyy-MM>/``.  Every write goes into a load folder of
+its own and counts once the empty file ``_ready`` stands there, so a write that dies half way
+stays invisible, and the next one takes its number and replaces what it left.  No file is ever moved.
+
+A load usually adds rows.  One that rewrites months (a refresh, an upsert, a compaction) names them in ``_ready``;
+readers then leave out what earlier loads hold for these months.  One writer at a time is assumed.
 
 * ``overwrite_table`` replaces the contents; with ``check=True`` it rejects data whose
   column names or types differ from the existing table (column order may differ),
@@ -12,16 +13,18 @@ moved into it; when the move stops half way, ``finish_appends`` completes it.
 * ``append_table`` adds rows, creating the table when absent.  Duplicates are kept.
   Conflicting types are rejected; extra columns are rejected unless
   ``allow_new_columns`` widens the table, in which case older rows read NULL there.
-* Both rebalance rows by month before writing, so each month is written by one task
+* ``replace_months`` puts new rows in the place of all rows of some months.
+* All rebalance rows by month before writing, so each month is written by one task
   (or a few, when adaptive execution splits a very large month) instead of every task
   writing a small file into every month.
+
+Reads are lazy, keep ``month_key`` a string, and also take a plain folder of Parquet files.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,25 +68,60 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+#: Partition column of the load folders, and the file that makes a load part of its table.
+LOAD, READY = "_load", "_ready"
+#: Names the folder that keeps the schema of a load without rows; sorts before every month.
+NO_MONTH = "0000-00"
+
+
+def ready_loads(spark: SparkSession, path: str) -> list[tuple[int, list[str], set[str]]]:
+    """Number, month folders and replaced months of each complete load, oldest first."""
+    fs, root = fs_path(spark, path)
+    loads = []
+    for load in fs.listStatus(root) if fs.exists(root) else []:
+        name = load.getPath().getName()
+        if name.startswith(f"{LOAD}="):
+            files = {st.getPath().getName(): st for st in fs.listStatus(load.getPath())}
+            if READY in files:
+                months = sorted(n for n, st in files.items() if st.isDirectory() and "=" in n)
+                loads.append((int(name.split("=")[1]), months, _replaced(spark, files[READY])))
+    return sorted(loads)
+
+
+def _replaced(spark: SparkSession, ready) -> set[str]:
+    if not ready.getLen():
+        return set()
+    fs, p = fs_path(spark, ready.getPath().toString())
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return set(text.split("\n"))
+
+
+def live_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Load folders that hold rows of the table, each with the month folders that count in it.
+
+    A load that is not split by month has none.  Folders that are not listed, of stopped writes or
+    replaced months, are never opened and may be deleted while nobody reads or writes the table.
+    """
+    found, replaced = {}, set()
+    for number, months, own in reversed(ready_loads(spark, path)):
+        live = [m for m in months if m not in replaced]
+        if live or not months:
+            found[f"{path.rstrip('/')}/{LOAD}={number}"] = live
+        replaced |= own
+    return found
+
+
 def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) -> str | None:
-    """Greatest value of a table's top-level partition folders that hold data.
+    """Greatest month that holds rows of the table, from the names of its folders alone.
 
-    One listing of the table folder (one entry per month), then a data check of the
-    newest folders until one has a visible file; no file of the table is listed.
-    None when the table has no such folders.
+    Rows without a month, whose change time is null, do not count.  None when the table has no month.
     """
-    fs, p = fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    prefix = f"{column}="
-    values = sorted(
-        (st.getPath().getName()[len(prefix) :] for st in fs.listStatus(p) if st.isDirectory() and st.getPath().getName().startswith(prefix)),
-        reverse=True,
-    )
-    for v in values:
-        if has_data(spark, f"{path.rstrip('/')}/{prefix}{v}"):
-            return unquote(v)
-    return None
+    months = {unquote(m.removeprefix(f"{column}=")) for live in live_folders(spark, path).values() for m in live}
+    return max(months - {NO_MONTH, "__HIVE_DEFAULT_PARTITION__"}, default=None)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -120,18 +158,30 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     footer, which is too costly to do for every read of a large table.  An overwrite
     replaces the folder and with it the marker.  ``month_key`` is always a string.
     """
-    if not has_data(spark, path):
+    loads = live_folders(spark, path)
+    if not loads and (_has_loads(spark, path) or not has_data(spark, path)):
         return None
-    reader = spark.read.option("mergeSchema", "true" if is_widened(spark, path) else "false")
+    # A load of which only some months count is read month by month.
+    folders = [f for load, months in loads.items() for f in ([f"{load}/{m}" for m in months] or [load])] or [path]
+    return _read(spark, path, folders, schema)
+
+
+def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.option("mergeSchema", "true" if is_widened(spark, path) else "false").option("basePath", path)
     if schema is not None:
-        return reader.schema(schema).parquet(path)
-    df = reader.parquet(path)
+        return reader.schema(schema).parquet(*folders).drop(LOAD)
+    df = reader.parquet(*folders)
     if MONTH_KEY in df.columns and not isinstance(df.schema[MONTH_KEY].dataType, T.StringType):
         fixed = T.StructType(
             [T.StructField(f.name, T.StringType(), True) if f.name == MONTH_KEY else f for f in df.schema.fields]
         )
-        df = reader.schema(fixed).parquet(path)
-    return df
+        df = reader.schema(fixed).parquet(*folders)
+    return df.drop(LOAD)
+
+
+def _has_loads(spark: SparkSession, path: str) -> bool:
+    fs, root = fs_path(spark, path)
+    return fs.exists(root) and any(st.getPath().getName().startswith(f"{LOAD}=") for st in fs.listStatus(root))
 
 
 def schema_conflicts(new: T.StructType, old: T.StructType, allow_new_columns: bool = False) -> list[str]:
@@ -184,69 +234,44 @@ def overwrite_table(
         existing = _check(spark, df, path)
         if existing is not None:
             df = df.select(*existing.columns)
-    _writer(df, partition_by, rebalance).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    if partition_by and not has_data(spark, path):
-        # A partitioned write of no rows leaves no file; later readers need the schema.
-        empty_partition(df, path, NO_MONTH, partition_by[0])
-
-
-#: Names the folder that keeps the schema of a table without rows; sorts before every month.
-NO_MONTH = "0000-00"
-
-
-def empty_partition(df: DataFrame, path: str, value: str, column: str = MONTH_KEY) -> None:
-    """Replace one partition of the table by a file that has the columns of ``df`` and no rows."""
-    df.limit(0).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+    loads = _writer(df.withColumn(LOAD, F.lit(0)), partition_by, rebalance).partitionBy(LOAD, *partition_by)
+    loads.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    _finish(df, f"{path.rstrip('/')}/{LOAD}=0", partition_by)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = (MONTH_KEY,)) -> None:
-    """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
+def _finish(df: DataFrame, folder: str, partition_by: Sequence[str], replaced: Iterable[str] = ()) -> None:
+    """Make a written load part of its table."""
     spark = df.sparkSession
-    existing = _check(spark, df, path)
-    if existing is not None:
-        df = df.select(*existing.columns)
-    _writer(df, partition_by, True).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-#: Holds, inside a table's folder, the appends that are not yet part of the table.
-APPENDS = "_appends"
-WRITTEN = "_written"
+    if not has_data(spark, folder):
+        # A partitioned write of no rows leaves no file; later readers need the schema.
+        home = f"{folder}/{partition_by[0]}={NO_MONTH}" if partition_by else folder
+        df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(home)
+    fs, marker = fs_path(spark, f"{folder}/{READY}")
+    out = fs.create(marker, True)
+    out.write(bytearray("\n".join(replaced).encode()))
+    out.close()
 
 
-def stage_append(df: DataFrame, path: str, partition_by: Sequence[str] = (MONTH_KEY,), rebalance: bool = True) -> str:
-    """Write rows beside the table's data, marked as complete; returns their folder."""
-    folder = f"{path.rstrip('/')}/{APPENDS}/{uuid.uuid4().hex}"
-    _writer(df, partition_by, rebalance).parquet(folder)
-    fs, marker = fs_path(df.sparkSession, f"{folder}/{WRITTEN}")
-    fs.create(marker, True).close()
-    return folder
+def _write_load(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True, replaced: Iterable[str] = ()) -> None:
+    """Write the table's next load; what a stopped write left under the same number is replaced."""
+    spark = df.sparkSession
+    if not _has_loads(spark, path) and has_data(spark, path):
+        raise ValueError(f"{path} holds files that were not written as loads; copy them with overwrite_table first")
+    number = max((n for n, _, _ in ready_loads(spark, path)), default=-1) + 1
+    folder = f"{path.rstrip('/')}/{LOAD}={number}"
+    _writer(df, partition_by, rebalance).mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    _finish(df, folder, partition_by, replaced)
 
 
-def finish_appends(spark: SparkSession, path: str) -> None:
-    """Move the files of completely written appends into the table.
+def replace_months(df: DataFrame, path: str, months: Iterable[str], rebalance: bool = True) -> None:
+    """Put ``df`` in the place of all rows of ``months``.
 
-    Run again after a stop, it moves what is left, so every row arrives once.  Appends that
-    stopped while being written stay out: their rows are still newer than the table's mark.
+    Months without new rows become empty; rows of other months are added to what these hold.
     """
-    fs, staged = fs_path(spark, f"{path.rstrip('/')}/{APPENDS}")
-    if fs.exists(staged):
-        for append in fs.listStatus(staged):
-            folder = append.getPath().toString()
-            if path_exists(spark, f"{folder}/{WRITTEN}"):
-                _move_into(spark, folder, path.rstrip("/"))
-
-
-def _move_into(spark: SparkSession, folder: str, target: str) -> None:
-    fs, p = fs_path(spark, folder)
-    for child in fs.listStatus(p):
-        source = child.getPath()
-        if _hidden(source.getName()):
-            continue
-        _, to = fs_path(spark, f"{target}/{source.getName()}")
-        if child.isDirectory() and fs.exists(to):
-            _move_into(spark, source.toString(), to.toString())
-        elif not fs.rename(source, to):
-            raise OSError(f"could not move {source.toString()} to {to.toString()}")
+    existing = _check(df.sparkSession, df, path)
+    if existing is not None:
+        df = df.select(*existing.columns)
+    _write_load(df, path, (MONTH_KEY,), rebalance, [f"{MONTH_KEY}={quote(m)}" for m in months])
 
 
 def append_table(
@@ -258,7 +283,6 @@ def append_table(
 ) -> None:
     """Append rows, creating the table when absent; duplicates are kept."""
     spark = df.sparkSession
-    finish_appends(spark, path)
     existing = _check(spark, df, path, allow_new_columns)
     widens = False
     if existing is not None:
@@ -269,9 +293,7 @@ def append_table(
     if widens:
         # Marked before the write: a reader that sees the new files must merge schemas.
         _mark_widened(spark, path)
-    staged = stage_append(df, path, partition_by, rebalance)
-    finish_appends(spark, path)
-    remove_own_folder(spark, staged)
+    _write_load(df, path, partition_by, rebalance)
 
 
 def observed(df: DataFrame, cursor: str | None = "modifieddate") -> tuple[DataFrame, Observation]:

@@ -7,7 +7,9 @@ import tempfile
 
 import pytest
 
-from stratum.sources.lake import SchemaConflict, append_table, is_widened, overwrite_table, read_table
+from stratum.operators.marks import read_mark
+from stratum.plans.layers import Lake, extract_incremental
+from stratum.sources.lake import SchemaConflict, append_table, is_widened, newest_partition, overwrite_table, read_table, replace_months
 
 TS = dt.datetime(2023, 1, 5)
 
@@ -45,21 +47,59 @@ def test_plain_append_keeps_one_schema_and_month_key_text(spark):
     assert df.count() == 4
 
 
-def test_newest_partition_skips_folders_without_visible_data(spark):
-    from stratum.operators.marks import read_mark
-    from stratum.sources.lake import newest_partition
+ROWS = "id BIGINT, modifieddate TIMESTAMP_NTZ, month_key STRING"
 
+
+def _ids(spark, path):
+    return sorted((r.id, r.month_key) for r in read_table(spark, path).collect())
+
+
+def test_a_stopped_write_is_invisible_and_replaced_by_the_next(spark):
     path = _folder()
-    assert newest_partition(spark, path) is None
-    rows = spark.createDataFrame(
-        [(1, dt.datetime(2023, 1, 5), "2023-01"), (2, dt.datetime(2023, 2, 7, 12), "2023-02"), (3, dt.datetime(2023, 2, 1), "2023-02")],
-        "id BIGINT, modifieddate TIMESTAMP_NTZ, month_key STRING",
-    )
-    append_table(rows, path)
-    # A newer month holding only an uncommitted attempt's files is not part of the table.
-    later = spark.createDataFrame([(4, dt.datetime(2023, 3, 1))], "id BIGINT, modifieddate TIMESTAMP_NTZ")
-    later.write.parquet(f"{path}/month_key=2023-03/_temporary/0/attempt_0")
+    assert newest_partition(spark, path) is None and read_table(spark, path) is None
+    first = [(1, dt.datetime(2023, 1, 5), "2023-01"), (2, dt.datetime(2023, 2, 7, 12), "2023-02"), (3, dt.datetime(2023, 2, 1), "2023-02")]
+    append_table(spark.createDataFrame(first, ROWS), path)
+    later = spark.createDataFrame([(4, dt.datetime(2023, 3, 1), "2023-03"), (5, dt.datetime(2023, 4, 1), "2023-04")], ROWS)
+    later.where("id = 5").write.partitionBy("month_key").parquet(f"{path}/_load=1")
     assert newest_partition(spark, path) == "2023-02"
-    table = read_table(spark, path)
-    assert read_mark(table, newest_month=newest_partition(spark, path)) == dt.datetime(2023, 2, 7, 12)
-    assert read_mark(table) == dt.datetime(2023, 2, 7, 12)
+    for newest in (newest_partition(spark, path), None):
+        assert read_mark(read_table(spark, path), newest_month=newest) == dt.datetime(2023, 2, 7, 12)
+    assert _ids(spark, path) == [(1, "2023-01"), (2, "2023-02"), (3, "2023-02")]
+    append_table(later, path)
+    assert _ids(spark, path) == [(1, "2023-01"), (2, "2023-02"), (3, "2023-02"), (4, "2023-03"), (5, "2023-04")]
+
+
+def test_replaced_months_leave_the_others_and_their_files_alone(spark):
+    path = _folder()
+    rows = spark.createDataFrame([(n, TS, f"2023-0{m}") for n, m in enumerate((1, 1, 2, 3))], ROWS)
+    append_table(rows, path)
+    append_table(rows, path)
+    untouched = {f for f in read_table(spark, path).inputFiles() if "month_key=2023-03" in f}
+    replace_months(spark.createDataFrame([(7, TS, "2023-01"), (8, TS, "2023-03")], ROWS), path, ["2023-01", "2023-02"])
+    assert _ids(spark, path) == [(3, "2023-03"), (3, "2023-03"), (7, "2023-01"), (8, "2023-03")]
+    assert untouched < set(read_table(spark, path).inputFiles())
+    replace_months(rows.limit(0), path, ["2023-01", "2023-03"])
+    assert _ids(spark, path) == [] and newest_partition(spark, path) is None
+    append_table(rows, path)
+    assert len(_ids(spark, path)) == 4
+    overwrite_table(rows.limit(0), path)
+    assert _ids(spark, path) == []
+
+
+def test_rows_without_a_change_time_do_not_load_a_table_again(spark):
+    class Source:
+        def read(self, name):
+            return spark.createDataFrame([(1, TS), (2, None), (3, TS)], "creditcardid BIGINT, modifieddate TIMESTAMP_NTZ")
+
+    lake = Lake(_folder())
+    assert extract_incremental(spark, Source(), lake, "sales_creditcard", TS).rows_written == 3
+    assert extract_incremental(spark, Source(), lake, "sales_creditcard", TS).status == "no_new_rows"
+
+
+def test_files_that_are_no_lake_table_are_read_but_not_appended_to(spark):
+    path = _folder()
+    rows = spark.createDataFrame([(1, TS, "2023-01")], ROWS)
+    rows.write.partitionBy("month_key").parquet(path)
+    assert _ids(spark, path) == [(1, "2023-01")]
+    with pytest.raises(ValueError, match="not written as loads"):
+        append_table(rows, path)
