@@ -12,6 +12,8 @@ from dataclasses import dataclass
 CURSOR = "modifieddate"
 MONTH_KEY = "month_key"
 LAST_UPDATE = "last_update"
+#: When a row's key was found missing from the source; only in tables that were checked for it.
+DELETED_AT = "deleted_at"
 
 
 @dataclass(frozen=True)

@@ -206,10 +206,14 @@ def _line_facts(tables: Tables, discounted: F.Column) -> DataFrame:
 def quantity_sales_per_product(tables: Tables) -> DataFrame:
     """Units sold and discounted lines per product and line timestamp.
 
-    Each line counts once.  A line is discounted when its ``specialofferid`` is not 1;
+    Each line counts once.  With a table of the products on each special offer, only lines whose offer and
+    product occur together there count.  A line is discounted when its ``specialofferid`` is not 1;
     NULL counts as not discounted.  Lines are summed per (product, timestamp) before
     the product lookup, which keeps the hot product's lines on the map side.
     """
+    if tables.get(BRIDGE) is not None:
+        offered = _cur(tables, BRIDGE).select("specialofferid", "productid")
+        tables = CurrentTables(tables) | {DETAIL: _cur(tables, DETAIL).join(offered, ["specialofferid", "productid"], "left_semi")}
     facts = _line_facts(tables, F.count_if(F.col("specialofferid") != 1))
     product = _cur(tables, "production_product").select("productid", "name")
     return facts.join(product, "productid").select(
@@ -335,7 +339,8 @@ MARTS: tuple[Mart, ...] = (
         DETAIL,
         (DETAIL, "production_product"),
         quantity_sales_per_product,
-        links=((("productid", "production_product", "productid"),),),
+        optional=(BRIDGE,),
+        links=((("productid", "production_product", "productid"),), (("productid", BRIDGE, "productid"),)),
     ),
 )
 

@@ -6,10 +6,11 @@ are inserted; unmatched target rows stay; nothing is deleted.  NULL keys never
 match, so such source rows are inserted.  A source holding a key twice is rejected
 before anything is written.
 
-The result is the union of three parts - target rows without a source match, the
-matched rows updated, and new source rows - rather than one full outer join.  When
-the source is small (the usual case: a batch of changes against a large table)
-Spark's size check broadcasts it into each part, so the target is never shuffled.
+The target is read once for its rows and once for its keys.  When the source is small (the usual case:
+a batch of changes against a large table), Spark's size check broadcasts it into both joins, so the
+target is never shuffled; new keys are those of the source without the few that matched.
+
+``upsert_table`` merges into a stored lake table and rewrites only the months that hold a matched key.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.catalog import MONTH_KEY
 from stratum.operators.latest import latest_per_key
+from stratum.sources.lake import in_months, read_table, replace_months
 
 
 class DuplicateSourceKeys(ValueError):
@@ -68,26 +71,36 @@ def upsert(
     keyed_src = src.where(_not_null(on))
 
     t = target.alias("t")
-    s = keyed_src.alias("s")
+    s = keyed_src.withColumn("_in_source", F.lit(True)).alias("s")
     cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in on])
+    wins = F.col("s._in_source").isNotNull()
     if only_if_newer is not None:
-        wins = F.col(f"s.{only_if_newer}") > F.col(f"t.{only_if_newer}")
-    else:
-        wins = F.lit(True)
-
-    untouched = target.join(keyed_src.select(*on), on, "left_anti")
-    matched = t.join(s, cond, "inner").select(
-        *[
-            (F.when(wins, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c in update else F.col(f"t.{c}")).alias(c)
-            for c in cols
-        ]
+        wins = wins & (F.col(f"s.{only_if_newer}") > F.col(f"t.{only_if_newer}"))
+    merged = t.join(s, cond, "left").select(
+        *[(F.when(wins, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c in update else F.col(f"t.{c}")).alias(c) for c in cols]
     )
-    parts = [untouched.select(*cols), matched]
-    if insert:
-        new_keys = keyed_src.join(target.select(*on), on, "left_anti").select(*cols)
-        null_keys = src.where(~_not_null(on))
-        parts += [new_keys, null_keys]
-    return reduce(DataFrame.unionByName, parts)
+    if not insert:
+        return merged
+    matched = target.select(*on).join(keyed_src.select(*on), on, "left_semi").distinct()
+    new_keys = keyed_src.join(matched, on, "left_anti").select(*cols)
+    return merged.unionByName(new_keys).unionByName(src.where(~_not_null(on)))
+
+
+def upsert_table(
+    spark: SparkSession, path: str, source: DataFrame, on: Sequence[str], update: Sequence[str] | None = None, insert: bool = True, only_if_newer: str | None = None
+) -> list[str | None]:
+    """Merge ``source`` into the lake table at ``path``; returns the months that were rewritten.
+
+    As ``upsert``, but months without a matched key keep their files, and rows that enter such a month are
+    added to it.  The merge becomes visible in one step or, if it fails, not at all.
+    """
+    check_unique_keys(source, on)
+    target = read_table(spark, path)
+    keys = source.where(_not_null(on)).select(*on)
+    months = [r[0] for r in target.join(keys, list(on), "left_semi").select(MONTH_KEY).distinct().collect()]
+    merged = upsert(target.where(in_months(months)), source, on, update, insert, only_if_newer, check_keys=False)
+    replace_months(merged, path, months)
+    return months
 
 
 def upsert_latest(target: DataFrame, batch: DataFrame, on: Sequence[str], order_by: str) -> DataFrame:

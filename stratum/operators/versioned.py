@@ -120,14 +120,15 @@ class VersionedTable:
 
     # Reads -----------------------------------------------------------------------
 
-    def _read_snapshot(self, entry) -> DataFrame:
+    def _read_snapshot(self, entry, data_versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows that make up a version, or those that some of its writes added."""
         schema = T.StructType.fromJson(json.loads(entry.schema))
-        data_versions = list(entry.snapshot)
+        data_versions = list(entry.snapshot if data_versions is None else data_versions)
         if not data_versions:
             return self.spark.createDataFrame([], schema)
         read_schema = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-        df = self.spark.read.schema(read_schema).parquet(self.path)
-        return df.where(F.col(VERSION).isin(data_versions)).select(*schema.fieldNames())
+        folders = [f"{self.path}/{VERSION}={v}" for v in data_versions]
+        return self.spark.read.schema(read_schema).option("basePath", self.path).parquet(*folders).select(*schema.fieldNames())
 
     def as_of(self, version: int) -> DataFrame:
         """The table as it stood at ``version``; an unknown version is an error."""
@@ -201,7 +202,8 @@ class VersionedTable:
     def changes(self, starting_version: int, keys: Sequence[str] | None = None) -> DataFrame:
         """Row-level changes from ``starting_version`` (inclusive) to the newest version.
 
-        Each version is compared with the one before it (nothing before version 0).
+        The rows of an append are its changes, all ``insert``, and no other rows are read for it.  Any other
+        version is compared with the one before it (nothing before version 0).
         With ``keys``, new keys are ``insert``, vanished keys ``delete`` (old values),
         and keys whose row differs in any column (NULL-safe) give an
         ``update_preimage`` and an ``update_postimage`` row; unchanged keys give
@@ -217,17 +219,21 @@ class VersionedTable:
         frames = []
         previous = None
         for r in rows:
-            current = self._read_snapshot(r)
             if r.version >= starting_version:
+                before = list(previous.snapshot) if previous is not None else []
+                if r.snapshot[:-1] == before and r.snapshot[-1:] == [r.version]:
+                    changed = _diff(None, self._read_snapshot(r, r.snapshot[-1:]), keys)
+                else:
+                    changed = _diff(self._read_snapshot(previous) if previous is not None else None, self._read_snapshot(r), keys)
                 frames.append(
-                    _diff(previous, current, keys).withColumns(
+                    changed.withColumns(
                         {
                             COMMIT_VERSION: F.lit(r.version).cast(T.LongType()),
                             COMMIT_TIMESTAMP: F.lit(r.written_at).cast(T.TimestampType()),
                         }
                     )
                 )
-            previous = current
+            previous = r
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

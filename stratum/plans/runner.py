@@ -139,6 +139,28 @@ def run_layer(
     return reports
 
 
+def onboard_tables(
+    spark: SparkSession, source, lake: Lake, tables: Sequence[str], load_ts: dt.datetime, concurrency: int = DEFAULT_CONCURRENCY
+) -> list[LoadReport]:
+    """Extend a lake in use by further source tables, and rebuild the marts that read them.
+
+    ``tables`` are all tables of the source.  Those without stored data are loaded whole, the others from their
+    marks on.  Marts that the newly stored tables refine are then replaced; the rest stay as they are.
+    """
+    new = {t for t in tables if lake.read(spark, "silver", t) is None}
+    reports = []
+    for layer, load in (
+        ("landing", lambda t: layers.extract_incremental(spark, source, lake, t, load_ts)),
+        ("bronze", lambda t: layers.bronze_incremental(spark, lake, t, load_ts)),
+        ("silver", lambda t: layers.silver_incremental(spark, lake, t, load_ts)),
+    ):
+        reports += run_tables(layer, tables, load, concurrency)
+    refined = [m.name for m in MARTS if new & {*m.reads, *m.optional}]
+    reports += run_gold_full(spark, lake, refined, load_ts, concurrency)
+    raise_if_failed(reports)
+    return reports
+
+
 def raise_if_failed(reports: Sequence[LoadReport]) -> None:
     if any(r.status not in GOOD_STATUSES for r in reports):
         raise LoadFailed(reports)

@@ -27,11 +27,11 @@ from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.catalog import MONTH_KEY
+from stratum.catalog import DELETED_AT, MONTH_KEY
 
 
 class SchemaConflict(ValueError):
@@ -63,7 +63,7 @@ def has_data(spark: SparkSession, path: str) -> bool:
     files = fs.listFiles(p, True)
     while files.hasNext():
         rel = files.next().getPath().toString()[len(root) :].strip("/")
-        if not any(_hidden(part) for part in rel.split("/")):
+        if all(is_visible(part) for part in rel.split("/")):
             return True
     return False
 
@@ -72,6 +72,8 @@ def has_data(spark: SparkSession, path: str) -> bool:
 LOAD, READY = "_load", "_ready"
 #: Names the folder that keeps the schema of a load without rows; sorts before every month.
 NO_MONTH = "0000-00"
+#: Spark's name for the folder of rows whose month is null.
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def ready_loads(spark: SparkSession, path: str) -> list[tuple[int, list[str], set[str]]]:
@@ -121,7 +123,7 @@ def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) ->
     Rows without a month, whose change time is null, do not count.  None when the table has no month.
     """
     months = {unquote(m.removeprefix(f"{column}=")) for live in live_folders(spark, path).values() for m in live}
-    return max(months - {NO_MONTH, "__HIVE_DEFAULT_PARTITION__"}, default=None)
+    return max(months - {NO_MONTH, NULL_MONTH}, default=None)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -131,8 +133,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _hidden(name: str) -> bool:
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+def is_visible(name: str) -> bool:
+    """Whether Spark takes a file or folder of this name for data."""
+    return not name.startswith(".") and (not name.startswith("_") or "=" in name)
 
 
 # Marker left in a table folder by an append that added columns.  Its name starts
@@ -200,16 +203,14 @@ def schema_conflicts(new: T.StructType, old: T.StructType, allow_new_columns: bo
     return problems
 
 
-def _check(spark: SparkSession, df: DataFrame, path: str, allow_new_columns: bool = False) -> DataFrame | None:
-    existing = read_table(spark, path)
+def _check(df: DataFrame, path: str, existing: DataFrame | None, allow_new_columns: bool = False) -> None:
     if existing is None:
-        return None
+        return
     problems = schema_conflicts(df.schema, existing.schema, allow_new_columns)
     if allow_new_columns:
         problems = [p for p in problems if "missing from data" not in p]
     if problems:
         raise SchemaConflict(f"schema conflict writing {path}: " + "; ".join(problems))
-    return existing
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str], rebalance: bool):
@@ -231,7 +232,8 @@ def overwrite_table(
     """Replace the table's contents (static overwrite of the whole folder)."""
     spark = df.sparkSession
     if check:
-        existing = _check(spark, df, path)
+        existing = read_table(spark, path)
+        _check(df, path, existing)
         if existing is not None:
             df = df.select(*existing.columns)
     loads = _writer(df.withColumn(LOAD, F.lit(0)), partition_by, rebalance).partitionBy(LOAD, *partition_by)
@@ -263,15 +265,43 @@ def _write_load(df: DataFrame, path: str, partition_by: Sequence[str], rebalance
     _finish(df, folder, partition_by, replaced)
 
 
-def replace_months(df: DataFrame, path: str, months: Iterable[str], rebalance: bool = True) -> None:
-    """Put ``df`` in the place of all rows of ``months``.
+def month_folder(month: str | None) -> str:
+    return f"{MONTH_KEY}={NULL_MONTH if month is None else quote(month)}"
+
+
+def in_months(months: Iterable[str | None]) -> Column:
+    """Whether a row lies in one of ``months``, of which None stands for rows without a change time."""
+    months = set(months)
+    found = F.col(MONTH_KEY).isin(sorted(months - {None}))
+    return found | F.col(MONTH_KEY).isNull() if None in months else found
+
+
+def replace_months(
+    df: DataFrame, path: str, months: Iterable[str | None], allow_new_columns: bool = False, rebalance: bool = True
+) -> None:
+    """Put ``df`` in the place of all rows of ``months``; ``df`` may be read from the table itself.
 
     Months without new rows become empty; rows of other months are added to what these hold.
     """
-    existing = _check(df.sparkSession, df, path)
-    if existing is not None:
-        df = df.select(*existing.columns)
-    _write_load(df, path, (MONTH_KEY,), rebalance, [f"{MONTH_KEY}={quote(m)}" for m in months])
+    _write_load(_fit(df, path, allow_new_columns), path, (MONTH_KEY,), rebalance, map(month_folder, months))
+
+
+def _fit(df: DataFrame, path: str, allow_new_columns: bool) -> DataFrame:
+    """Rows to add with the table's columns in its order, and new ones behind them."""
+    spark = df.sparkSession
+    existing = read_table(spark, path)
+    if existing is None:
+        return df
+    if DELETED_AT in existing.columns and DELETED_AT not in df.columns:
+        # Rows arrive unmarked in a table that marks deleted ones.
+        df = df.withColumn(DELETED_AT, F.lit(None).cast(existing.schema[DELETED_AT].dataType))
+    _check(df, path, existing, allow_new_columns)
+    ordered = [c for c in existing.columns if c in df.columns]
+    added = [c for c in df.columns if c not in ordered]
+    if added:
+        # Marked before the write: a reader that sees the new files must merge schemas.
+        _mark_widened(spark, path)
+    return df.select(*ordered, *added)
 
 
 def append_table(
@@ -282,18 +312,7 @@ def append_table(
     rebalance: bool = True,
 ) -> None:
     """Append rows, creating the table when absent; duplicates are kept."""
-    spark = df.sparkSession
-    existing = _check(spark, df, path, allow_new_columns)
-    widens = False
-    if existing is not None:
-        ordered = [c for c in existing.columns if c in df.columns]
-        added = [c for c in df.columns if c not in ordered]
-        widens = bool(added)
-        df = df.select(*ordered, *added)
-    if widens:
-        # Marked before the write: a reader that sees the new files must merge schemas.
-        _mark_widened(spark, path)
-    _write_load(df, path, partition_by, rebalance)
+    _write_load(_fit(df, path, allow_new_columns), path, partition_by, rebalance)
 
 
 def observed(df: DataFrame, cursor: str | None = "modifieddate") -> tuple[DataFrame, Observation]:

@@ -50,15 +50,31 @@ class BatchFolderSink:
         return f"{self.path}/{STREAM_COLUMN}={stream or 'none'}/{BATCH_COLUMN}={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
+        stream = stream_of(batch)
         if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(self.batch_path(batch_id, stream_of(batch)))
+            # One task writes a partition, instead of every task a file into each.
+            batch = batch.repartition(*self.partition_by)
+        batch.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id, stream))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return read_table(spark, self.path)
 
 
+class SortingSink:
+    """Hands the accepted lines of a batch to one sink and the rejected ones to another.
+
+    Takes batches of ``streams.stream_json_lines``.  Both sinks write a batch into a folder of its own, so a batch
+    that failed between them and is replayed leaves every line once.
+    """
+
+    def __init__(self, accepted: BatchWriter, rejected: BatchWriter):
+        self.accepted, self.rejected = accepted, rejected
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.accepted(batch.where("record is not null").select("record.*", "file"), batch_id)
+        self.rejected(batch.where("record is null").select("line", "file"), batch_id)
+
+
 class LatestVersionSink:
     """Keeps the newest row per key of a stream in a versioned table, merged on read.
 

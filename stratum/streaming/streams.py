@@ -14,9 +14,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +48,31 @@ def stream_json(
     return reader.json(path)
 
 
+def stream_json_lines(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    max_files_per_trigger: int | None = None,
+    timestamp_format: str = JSON_TIMESTAMP_FORMAT,
+) -> DataFrame:
+    """Every line of new files, as ``line, file, record``.
+
+    ``record`` holds the fields of ``schema``, a list such as ``id bigint, status int``, and is null unless the line is
+    one JSON object in which each of these fields that it has is of its declared type.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    options = {"columnNameOfCorruptRecord": "_malformed", "timestampFormat": timestamp_format, "timestampNTZFormat": timestamp_format}
+    # A second object, named by the line's hash, comes second only if nothing follows the first one.
+    end = F.xxhash64("line").cast("string")
+    alone = F.map_contains_key(F.get(F.from_json(F.concat(F.lit("["), "line", F.lit(',{"'), end, F.lit('":0}]')), "array<map<string,string>>"), F.lit(1)), end)
+    parsed = F.from_json("line", f"{schema}, _malformed string", options)
+    good = F.coalesce(alone, F.lit(False)) & parsed.isNotNull() & parsed["_malformed"].isNull()
+    return lines.withColumn("record", F.when(good, parsed.dropFields("_malformed")))
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,12 +110,28 @@ def run_to_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that appends every micro-batch to the Parquet table at ``path``."""
+    if partition_by:
+        # One task writes a partition, instead of every task a file into each.
+        df = df.repartition(*partition_by)
     w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", path).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     return _trigger(w, every).start()
 
 
+def finish(query: StreamingQuery, wait: float = 0.05) -> None:
+    """Stop a query that runs on a timed trigger, after the batch at hand.
+
+    Files that it has not picked up yet are read when it is started again on its checkpoint.
+    """
+    while query.isActive and query.status["isTriggerActive"]:
+        time.sleep(wait)
+    query.stop()
+    error = query.exception()
+    if error is not None:
+        raise error
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait for a query to finish; a failed batch raises here."""
     query.awaitTermination()

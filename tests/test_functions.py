@@ -55,6 +55,9 @@ CASES = [
     ('{"a": "NaN"}', None),
     ('{"a": NaN}', None),
     ('{"a": 1} tail', None),
+    ('{"a": 1}]', None),
+    ('{"a": 1}] tail', None),
+    (' {"a": 1}\n', 1.0),
     ('{"a": 1}, {"b": 2}', None),
     ("", None),
     ('{"a": 1', None),
