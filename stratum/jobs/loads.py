@@ -13,17 +13,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.catalog import MONTH_KEY, TABLE_NAMES
+from stratum.catalog import CURSOR, MONTH_KEY, TABLE_NAMES
 from stratum.plans import layers
 from stratum.plans.layers import Lake
 from stratum.plans.runner import MART_NAMES, raise_if_failed, report_frame, run_gold_full, run_layer, run_layers
 from stratum.session import scratch_dir
 from stratum.sources.lake import overwrite_table, read_table
+from stratum.sources.published import publish_layer
 from stratum.sources.source import ParquetSource
 from stratum.sources.views import register_layer, sql
 
 # Price threshold of the product report: products at or above it qualify.
 PRICE_AT_LEAST = 250
+# Extracts of a sales database that no mart needs.
+FURTHER_EXTRACTS = ("sales_specialoffer", "humanresources_employee", "sales_salespersonquotahistory", "sales_specialofferproduct")
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -85,6 +88,23 @@ def run_all_layers_full(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_frame(spark, reports)
 
 
+def publish_lake_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all sixteen extracts and build the marts, publish every table, and count each by name in another session.
+
+    The marts read twelve of the tables; the other four are loaded after them.
+    """
+    lake, source = new_lake(spark), ParquetSource(spark, source_dir)
+    run_layers(spark, source, lake, _now(), mode="full")
+    run_layers(spark, source, lake, _now(), mode="full", tables=FURTHER_EXTRACTS, marts=())
+    found = []
+    for layer in layers.LAYERS:
+        names = MART_NAMES if layer == "gold" else (*TABLE_NAMES, *FURTHER_EXTRACTS)
+        found += [(layer, n) for n in publish_layer(spark, lake, layer, names)]
+    other = spark.newSession()
+    counts = [other.sql(f"SELECT '{layer}' AS layer, '{n}' AS table_name, count(*) AS row_count, max({CURSOR}) AS newest FROM {layer}.{n}").first() for layer, n in found]
+    return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint, newest timestamp_ntz")
+
+
 def landing_rows_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per table and month partition of a freshly extracted landing layer."""
     lake, _ = _full_until(spark, source_dir, "landing", _now())

@@ -39,7 +39,7 @@ def publish_table(spark: SparkSession, path: str, database: str, name: str) -> b
     full = f"{_quoted(database)}.{_quoted(name)}"
     columns = [f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in table.schema.fields if f.name != MONTH_KEY]
     by = [f"{LOAD} INT", *([f"{MONTH_KEY} STRING"] if MONTH_KEY in table.columns else [])]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(path.rstrip('/').rsplit('/', 1)[0])}")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.sql(f"CREATE TABLE {full} ({', '.join([*columns, *by])}) USING parquet PARTITIONED BY ({', '.join(c.split()[0] for c in by)}) LOCATION {_text(path)}")
     parts = []
