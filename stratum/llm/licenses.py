@@ -44,27 +44,8 @@ SPDX = r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]
 
 
 def full_texts() -> list[tuple[str, str]]:
-    """Licence identifiers with the whole text of each licence.
-
-    Some licences differ from a sibling in little but their name and a clause, so these are
-    worded after the sibling, closely enough to tell them apart.
-    """
-    texts = {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in (Path(__file__).parent / "licence_texts").glob("*.txt")}
-    network = " Remote Network Interaction. If you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the Corresponding Source."
-    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC").replace("GNU General", "GNU Affero General") + network
-    alike = texts["CC-BY-SA-4.0"]
-    plain = alike.replace("Attribution-ShareAlike", "Attribution")
-    for begin, end in (("  c. BY-SA Compatible", "  d. "), ("  g. License Elements", "  h. "), ("  b. ShareAlike.", "Section 4 --")):
-        at = plain.index(begin)
-        plain = plain[:at] + plain[plain.index(end, at) :]
-    selling = " for NonCommercial purposes only" * 3 + " NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation. The exchange by digital file-sharing is NonCommercial provided there is no payment of monetary compensation." + " other than NonCommercial purposes"
-    changing = " produce and reproduce, but not Share, Adapted Material. You do not have permission under this Public License to Share Adapted Material."
-    texts["CC-BY-4.0"] = plain
-    texts["CC-BY-NC-4.0"] = plain.replace("Attribution 4.0", "Attribution-NonCommercial 4.0") + selling
-    texts["CC-BY-ND-4.0"] = plain.replace("Attribution 4.0", "Attribution-NoDerivatives 4.0") + changing
-    texts["CC-BY-NC-SA-4.0"] = alike.replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike") + selling
-    texts["CC-BY-NC-ND-4.0"] = plain.replace("Attribution 4.0", "Attribution-NonCommercial-NoDerivatives 4.0") + selling + changing
-    return sorted(texts.items())
+    """Licence identifiers with the whole official text of each licence."""
+    return sorted((path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in (Path(__file__).parent / "licence_texts").glob("*.txt"))
 
 
 def wordings(spark: SparkSession) -> DataFrame:
@@ -135,7 +116,8 @@ def scan_licences(files: DataFrame, known: DataFrame | None = None, path_col: st
     files = files.select(F.col(path_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("path is not null")
     known = wordings(files.sparkSession) if known is None else known
     is_licence = F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE)
-    telling = files.where(F.col("text").rlike(TELLING)).withColumn("whole", is_licence)
+    # Few texts speak of licences; they are kept, so that all texts are read once.
+    telling = stored(files.where(F.col("text").rlike(TELLING)).withColumn("whole", is_licence), "licence-statements")
     split = F.when(F.col("whole"), F.array("text")).otherwise(statements(F.col("text")))
     parts = telling.select("path", "whole", F.explode(split).alias("text")).withColumn("part", F.xxhash64("text")).dropDuplicates(["path", "part"])
     stated = telling.select("path", "whole", F.regexp_extract("text", SPDX, 1).alias("licence")).where("licence <> ''")

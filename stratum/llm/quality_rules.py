@@ -109,9 +109,12 @@ RULES = (
 
 
 def by_rejection_per_cost(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text", sample_rows: int = 2000) -> list[Rule]:
-    """Order ``rules`` by the share of a sample that each rejects, over the time it takes."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    sample = stored(docs.select(text.alias("text")).limit(sample_rows), "rule-sample")
+    """Order ``rules`` by the share of a sample that each rejects, over the time it takes.
+
+    About ``sample_rows`` texts are drawn from all over ``docs``.  The order changes the time a verdict takes, never the verdict.
+    """
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).sample(share, seed=1), "rule-sample")
     timed = lambda column: (time.perf_counter(), sample.agg(F.count_if(column)).first()[0], time.perf_counter())
     timed(F.lit(True))
     start, rows, end = timed(F.char_length("text") >= 0)

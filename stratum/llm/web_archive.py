@@ -26,12 +26,13 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """``pages`` with ``payload, bytes, digest, refers_to``.
 
     Among pages with equal payloads of at least ``least_bytes``, all but that with the
-    largest id refer to it.
+    largest id refer to it.  Rows repeated with that id are all stored; a page without an id refers to another
+    where it can, and cannot be referred to.
     """
     pages = pages.withColumns({"bytes": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")})
     shared = pages.where(F.col("bytes") >= least_bytes).groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     pages = pages.join(shared.where("n > 1").drop("n"), ["digest", "bytes"], "left")
-    return pages.withColumn("refers_to", F.when(F.col("refers_to") != F.col("page_id"), F.col("refers_to")))
+    return pages.withColumn("refers_to", F.when(~F.col("refers_to").eqNullSafe(F.col("page_id")), F.col("refers_to")))
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:

@@ -85,6 +85,12 @@ def test_pages_come_back_from_archives(spark, tmp_path, monkeypatch):
     assert web_archive.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_a_page_without_an_id_revisits_but_is_never_revisited(spark):
+    # Invented pages.
+    pages = spark.createDataFrame([(None, "a" * 1000), (3, "a" * 1000), (None, "b" * 1000), (None, "b" * 1000)], "page_id long, payload string")
+    assert {(r.page_id, r.payload[0], r.refers_to) for r in web_archive.with_revisits(pages).collect()} == {(None, "a", 3), (3, "a", None), (None, "b", None)}
+
+
 def test_licences_from_headers_and_folders(spark):
     # Files and folders invented for the test.
     files = [
