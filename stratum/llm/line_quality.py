@@ -171,11 +171,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), pa.array(parts, pa.binary())], ["id", "good", "lines"])
 
 
-def _score(field: Field):
+def _score(field: Field, keep_text: bool):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2 << 20):
             own, length, first = describe_lines(batch.column("text"))
-            kept = [(name, batch.column(name)) for name in batch.schema.names if name != "text"]
+            kept = [(name, batch.column(name)) for name in batch.schema.names if keep_text or name != "text"]
             yield pa.RecordBatch.from_arrays([*(c for _, c in kept), pa.array(field.texts(own, length, first))], [*(n for n, _ in kept), "score"])
 
     return score
@@ -203,12 +203,13 @@ def train_line_field(
     return fit(rows[:, :-1], rows[:, -1], np.r_[0, np.cumsum([len(x) for x in lines])], found["good"].to_numpy(bool))
 
 
-def score_texts(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``score``: the probability, from 0 to 1, that it is good.
+def score_texts(docs: DataFrame, field: Field, text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``score``, the probability from 0 to 1 that it is good, and with ``text`` only if it is to be kept.
 
     A null or empty text is one blank line.  A column named ``score`` or ``text`` besides the
     text itself is replaced.
     """
     rest = [c for c in docs.columns if c not in (text_col, "score", "text")]
     rows = docs.select(*rest, F.col(text_col).alias("text"))
-    return rows.mapInArrow(_score(field), rows.drop("text").withColumn("score", F.lit(0.0)).schema)
+    schema = (rows if keep_text else rows.drop("text")).withColumn("score", F.lit(0.0)).schema
+    return rows.mapInArrow(_score(field, keep_text), schema)
