@@ -21,8 +21,9 @@ from stratum.llm.word_tokens import tokenizer_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are likelier good than bad, by a classifier trained on the folder's labels."""
     field = train_line_field(read(spark, folder, "documents"), read(spark, folder, "labels"))
-    scored = score_texts(docs.select("text", F.struct(*docs.columns).alias("row")), field)
-    return scored.where("score >= 0.5").select("row.*")
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c != "text"])
+    scored = score_texts(docs.select("text", others.alias("row")), field, keep_text=True)
+    return scored.where("score >= 0.5").select([F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
