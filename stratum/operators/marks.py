@@ -45,14 +45,16 @@ def pending_rows(tables: Mapping[str, DataFrame], mark: dt.datetime | None, curs
 
     Rows equal to the mark are not pending; a NULL mark counts every row.
     """
-    newer = F.lit(True) if mark is None else F.col(cursor) > ntz_literal(mark)
     frames = []
     for name, df in tables.items():
         if mark is not None and MONTH_KEY in df.columns:
             # Whole month partitions before the mark's month hold nothing newer.
             df = df.where(F.col(MONTH_KEY) >= F.lit(month_text(mark)))
+        if mark is not None:
+            # A filter reaches the scan, which then skips row groups without newer rows.
+            df = df.where(F.col(cursor) > ntz_literal(mark))
         frames.append(
-            df.agg(F.count_if(newer).alias("pending_rows")).select(
+            df.agg(F.count(F.lit(1)).alias("pending_rows")).select(
                 F.lit(name).alias("table_name"),
                 "pending_rows",
                 (F.col("pending_rows") > 0).alias("has_pending"),
