@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratum.catalog import TABLE_NAMES
 from stratum.functions.json import json_total
+from stratum.jobs.loads import FURTHER_EXTRACTS
 from stratum.operators.audit import cast_overflows
 from stratum.operators.dropouts import join_dropouts
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import high_water_marks, pending_rows
+from stratum.operators.profile import profile_columns
 from stratum.sources.source import read_source, read_sources, silver_from_source
 
 # Mark used by the pending-rows report unless another is given.
@@ -52,3 +54,6 @@ def join_dropout_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return join_dropouts(silver_from_source(spark, source_dir, TABLE_NAMES))
 
 
+def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs, different values and blank texts of every column of the sixteen extracts."""
+    return profile_columns(read_sources(spark, source_dir, (*TABLE_NAMES, *FURTHER_EXTRACTS)))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.catalog import CURSOR
+
 _LEFT, _RIGHT = "__left_rows", "__right_rows"
 
 
@@ -33,3 +35,20 @@ def compare_rows(left: DataFrame, right: DataFrame, left_name: str = "left", rig
         F.coalesce(F.sum(F.greatest(F.col(_LEFT) - F.col(_RIGHT), zero)), zero).alias(f"only_in_{left_name}"),
         F.coalesce(F.sum(F.greatest(F.col(_RIGHT) - F.col(_LEFT), zero)), zero).alias(f"only_in_{right_name}"),
     )
+
+
+def compare_groups(appended: DataFrame, refreshed: DataFrame, measure: str, at: str = CURSOR) -> DataFrame:
+    """Rows and summed ``measure`` of an append-only mart and a refreshed one, per fact timestamp.
+
+    Timestamps that only the refreshed mart holds are left out.
+    """
+    def summed(df: DataFrame, side: str) -> DataFrame:
+        amount = F.coalesce(F.sum(measure), F.lit(0)).cast("decimal(38,0)")
+        return df.groupBy(at).agg(F.count("*").alias(f"groups_{side}"), amount.alias(f"amount_{side}"))
+
+    return (
+        summed(appended, "appended")
+        .join(summed(refreshed, "refreshed"), at, "left")
+        .fillna(0, ["groups_refreshed", "amount_refreshed"])
+        .select(at, "groups_appended", "groups_refreshed", "amount_appended", "amount_refreshed")
+    )
