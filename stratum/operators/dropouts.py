@@ -3,9 +3,9 @@
 A fact drops out with reason ``null_key`` when its first join column is NULL or the
 ``-1`` sentinel, and with ``no_match`` when some join of the chain finds no row.
 Facts are first counted per first join key (a map-side partial aggregation, so a
-hot key or the sentinel collapses early), then the chain is followed with left
-joins against the current version of each dimension, so only distinct keys meet
-the dimensions.
+hot key or the sentinel collapses early).  Those without a key are done; the others follow
+the chain with left joins against the current version of each dimension, so only
+distinct keys meet the dimensions.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.operators.latest import current
+from stratum.operators.marts import MISSING
 
 
 @dataclass(frozen=True)
@@ -79,26 +80,20 @@ def _key_counts(fact: str, chains: list[Chain], tables: Mapping[str, DataFrame])
     )
 
 
-def _dropouts(chain: Chain, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _unmatched(chain: Chain, counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     facts = counts.where(F.col("mart") == F.lit(chain.mart)).select("_k0", "_n")
     for i, hop in enumerate(chain.hops):
+        if i:
+            # Facts that carry the same key on, or none, enter the next join as one row.
+            facts = facts.groupBy(f"_k{i}").agg(F.sum("_n").alias("_n"))
         carried = F.col(hop.next) if hop.next else F.lit(True)
         dim = current(tables[hop.table], hop.table).select(
             F.col(hop.key).cast("bigint" if i == 0 else tables[hop.table].schema[hop.key].dataType).alias(f"_k{i}"),
             carried.alias(f"_k{i + 1}"),
         )
         facts = facts.join(dim, f"_k{i}", "left")
-    last = F.col(f"_k{len(chain.hops)}")
-    reason = (
-        F.when(F.col("_k0").isNull() | (F.col("_k0") == -1), F.lit("null_key"))
-        .when(last.isNull(), F.lit("no_match"))
-    )
-    return (
-        facts.where(reason.isNotNull())
-        .groupBy(reason.alias("reason"))
-        .agg(F.sum("_n").alias("dropped"))
-        .select(F.lit(chain.mart).alias("mart"), "reason", "dropped")
-    )
+    lost = facts.where(F.col(f"_k{len(chain.hops)}").isNull())
+    return lost.select(F.lit(chain.mart).alias("mart"), F.lit("no_match").alias("reason"), "_n")
 
 
 def join_dropouts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,5 +102,7 @@ def join_dropouts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for fact in dict.fromkeys(c.fact for c in CHAINS):
         chains = [c for c in CHAINS if c.fact == fact]
         counts = _key_counts(fact, chains, tables)
-        frames += [_dropouts(c, counts, tables) for c in chains]
-    return reduce(DataFrame.unionByName, frames)
+        has_key = F.coalesce(F.col("_k0") != MISSING, F.lit(False))
+        frames.append(counts.where(~has_key).select("mart", F.lit("null_key").alias("reason"), "_n"))
+        frames += [_unmatched(c, counts.where(has_key), tables) for c in chains]
+    return reduce(DataFrame.unionByName, frames).groupBy("mart", "reason").agg(F.sum("_n").alias("dropped"))
