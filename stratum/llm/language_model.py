@@ -9,14 +9,16 @@ a thousand classes, matrix products give the normaliser of every context beforeh
 each token's log-probability is exactly normalised.
 
 Word counts cover the whole training corpus and are never gathered anywhere whole: texts
-are encoded once into chunks with a vocabulary each, and every chunk gets the counts of
-its own words back from one shuffle.
+are encoded once into parts of about a megabyte, and every sixteen parts, a chunk, get the
+counts of their own words back from one shuffle.  Rows stay small, since Spark and Arrow
+hold several of them, and copies, in memory at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,19 @@ from stratum.llm.words import LOWER, small_batches, span_hashes, text_bytes, wor
 END = np.uint64(1)
 KINDS = 64
 LARGEST_SHORTLIST = 960
-_CHUNK = "chunk long, doc_ids array<long>, lengths array<long>, training array<boolean>, words binary, kinds binary, tokens binary"
+PART_BYTES = 1 << 20
+#: Parts of a chunk, as a power of two.
+_CHUNK_BITS = 4
+#: Row groups of a few parts, as a task reads and writes a row group at once.  Numbers of tokens
+#: do not repeat in runs, so only entropy coding makes them smaller.
+_SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
+_PART = "part long, doc_ids array<long>, lengths array<long>, training array<boolean>, words binary, kinds binary, tokens binary"
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of texts: their distinct words, and every token as a number among these."""
+    """Parts of the texts: their distinct words, and every token as a number among these."""
     task, turn = TaskContext.get().partitionId(), 0
-    for batch in small_batches(batches, "text", 8 << 20):
+    for batch in small_batches(batches, "text", PART_BYTES):
         data, offsets = text_bytes(batch.column("text"))
         starts, ends, first = word_spans(data, offsets)
         # Each text's end is a token after its last word.
@@ -58,13 +66,14 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([kinds.astype(np.uint8).tobytes()], pa.binary()),
                 pa.array([tokens.astype(np.uint32).tobytes()], pa.binary()),
             ],
-            ["chunk", "doc_ids", "lengths", "training", "words", "kinds", "tokens"],
+            ["part", "doc_ids", "lengths", "training", "words", "kinds", "tokens"],
         )
         turn += 1
 
 
 @dataclass
-class Chunk:
+class Part:
+    number: int
     doc_ids: pa.Array
     lengths: np.ndarray
     training: np.ndarray
@@ -73,11 +82,11 @@ class Chunk:
     tokens: np.ndarray
 
     @classmethod
-    def of(cls, row: pa.RecordBatch | pa.Table, i: int = 0) -> Chunk:
+    def of(cls, row: pa.RecordBatch | pa.Table, i: int = 0) -> Part:
         get = lambda name: row.column(name)[i]
         blob = lambda name, kind: np.frombuffer(get(name).as_py(), kind)
         return cls(
-            get("doc_ids").values, get("lengths").values.to_numpy(), get("training").values.to_numpy(zero_copy_only=False),
+            get("part").as_py(), get("doc_ids").values, get("lengths").values.to_numpy(), get("training").values.to_numpy(zero_copy_only=False),
             blob("words", np.uint64), blob("kinds", np.uint8), blob("tokens", np.uint32),
         )
 
@@ -85,17 +94,47 @@ class Chunk:
     def trained_tokens(self) -> np.ndarray:
         return np.repeat(self.training, self.lengths)
 
+    @property
+    def trained_words(self) -> np.ndarray:
+        """How often each word occurs in training texts."""
+        return np.bincount(self.tokens[self.trained_tokens], minlength=len(self.words))
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            chunk = Chunk.of(batch, i)
-            n = np.bincount(chunk.tokens[chunk.trained_tokens], minlength=len(chunk.words))
-            size = len(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(chunk.words.view(np.int64)), pa.array(chunk.kinds.astype(np.int16)), pa.array(np.full(size, batch.column("chunk")[i].as_py())), pa.array(np.arange(size, dtype=np.int32)), pa.array(n.astype(np.int64))],
-                ["word", "kind", "chunk", "place", "n"],
-            )
+    """Counts of the words of each chunk, or of the parts of it that this task reads.
+
+    They carry the number of the first part, and each word's place among all words of these parts.
+    """
+    parts = (Part.of(batch, i) for batch in batches for i in range(batch.num_rows))
+    counted = ((p.number, p.words, p.kinds, p.trained_words) for p in parts)
+    for _, run in groupby(counted, lambda p: p[0] >> _CHUNK_BITS):
+        numbers, words, kinds, n = zip(*run)
+        words, one, place = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
+        size = len(words)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(words.view(np.int64)),
+                pa.array(np.concatenate(kinds)[one].astype(np.int16)),
+                pa.array(np.full(size, numbers[0])),
+                pa.array(np.arange(size, dtype=np.int32)),
+                pa.array(np.bincount(place, np.concatenate(n), size).astype(np.int64)),
+            ],
+            ["word", "kind", "part", "place", "n"],
+        )
+
+
+def totals_by_part(parts: list[Part], first: np.ndarray, place: np.ndarray, total: np.ndarray) -> Iterator[tuple[Part, np.ndarray]]:
+    """Each part with the corpus counts of its words, from the rows that ``_count`` made of its chunk."""
+    parts = sorted(parts, key=lambda p: p.number)
+    starts = np.unique(first)
+    for start, run in groupby(parts, lambda p: int(np.searchsorted(starts, p.number, "right"))):
+        run = list(run)
+        words, at = np.unique(np.concatenate([p.words for p in run]), return_inverse=True)
+        n = np.zeros(len(words), np.int64)
+        if start:
+            own = first == starts[start - 1]
+            n[place[own]] = total[own]
+        yield from zip(run, np.split(n[at], np.cumsum([len(p.words) for p in run])[:-1]))
 
 
 @dataclass
@@ -109,10 +148,10 @@ class Model:
     bias: np.ndarray
     noise: np.ndarray
 
-    def classes(self, chunk: Chunk) -> np.ndarray:
-        """Class of every word of a chunk's vocabulary: shortlisted words first, then kinds."""
-        at = np.minimum(np.searchsorted(self.shortlist, chunk.words), len(self.shortlist) - 1)
-        return np.where(self.shortlist[at] == chunk.words, at, len(self.shortlist) + chunk.kinds.astype(np.int64))
+    def classes(self, part: Part) -> np.ndarray:
+        """Class of every word of a part's vocabulary: shortlisted words first, then kinds."""
+        at = np.minimum(np.searchsorted(self.shortlist, part.words), len(self.shortlist) - 1)
+        return np.where(self.shortlist[at] == part.words, at, len(self.shortlist) + part.kinds.astype(np.int64))
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Score of each class after each last and each second-last class."""
@@ -145,7 +184,7 @@ def contexts(classes: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.n
 
 
 def _trainer(model: Model, noises: int, batch_size: int, rate: float):
-    """One pass over a task's chunks; gives its parameters times its number of tokens."""
+    """One pass over a task's parts; gives its parameters times its number of tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(TaskContext.get().partitionId())
@@ -156,27 +195,28 @@ def _trainer(model: Model, noises: int, batch_size: int, rate: float):
         total = 0
         for batch in batches:
             for i in range(batch.num_rows):
-                chunk = Chunk.of(batch, i)
-                classes = model.classes(chunk)[chunk.tokens]
-                near, far = contexts(classes, chunk.lengths, start)
-                keep = rng.permutation(np.flatnonzero(chunk.trained_tokens))
+                texts = Part.of(batch, i)
+                classes = model.classes(texts)[texts.tokens]
+                near, far = contexts(classes, texts.lengths, start)
+                keep = rng.permutation(np.flatnonzero(texts.trained_tokens))
                 total += len(keep)
-                for lo in range(0, len(keep), batch_size):
+                draws = rng.choice(size, (-(-len(keep) // batch_size), noises), p=model.noise)
+                for drawn, lo in zip(draws, range(0, len(keep), batch_size)):
                     part = keep[lo : lo + batch_size]
                     a, b, w = near[part], far[part], classes[part]
-                    drawn = rng.choice(size, noises, p=model.noise)
-                    hidden = own.context[a] * own.weight[0] + own.context[b] * own.weight[1]
-                    true = np.einsum("nd,nd->n", hidden, own.target[w]) + own.bias[w] - log_noise[w]
+                    near_row, far_row, target = own.context[a], own.context[b], own.target[w]
+                    hidden = near_row * own.weight[0] + far_row * own.weight[1]
+                    true = np.einsum("nd,nd->n", hidden, target) + own.bias[w] - log_noise[w]
                     false = hidden @ own.target[drawn].T + own.bias[drawn] - log_noise[drawn]
                     up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
                     down = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
                     # Sums over equal classes are products with sparse indicator rows, done by sorting.
-                    g_hidden = up[:, None] * own.target[w] + down @ own.target[drawn]
+                    g_hidden = up[:, None] * target + down @ own.target[drawn]
                     g_target = _sum_by(w, up[:, None] * hidden, size)
                     np.add.at(g_target, drawn, down.T @ hidden)
                     g_bias = np.bincount(w, up, size) + np.bincount(drawn, down.sum(axis=0), size)
                     g_context = _sum_by(a, g_hidden * own.weight[0], size + 1) + _sum_by(b, g_hidden * own.weight[1], size + 1)
-                    g_weight = np.stack([(g_hidden * own.context[x]).sum(axis=0) for x in (a, b)])
+                    g_weight = np.stack([np.einsum("nd,nd->d", g_hidden, x) for x in (near_row, far_row)])
                     for p, s, g in zip(own.parameters(), squares, (g_context, g_target, g_weight, g_bias)):
                         g = (g / len(part)).astype(np.float32)
                         s += g * g
@@ -189,10 +229,12 @@ def _trainer(model: Model, noises: int, batch_size: int, rate: float):
 
 
 def _sum_by(group: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    order = np.argsort(group, kind="stable")
-    found, at = np.unique(group[order], return_index=True)
+    # Numbers of 16 bits are sorted by counting.
+    order = np.argsort(group.astype(np.uint16), kind="stable")
+    group = group[order]
+    at = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     out = np.zeros((size, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], at)
+    out[group[at]] = np.add.reduceat(rows[order], at)
     return out
 
 
@@ -200,33 +242,34 @@ def _scorer(model: Model, within: np.ndarray, discount: float, total: int, disti
     start = len(model.bias)
     near_score, far_score = model.tables()
 
-    def score(chunks: pa.Table, counts: pa.Table) -> pa.Table:
-        chunk = Chunk.of(chunks)
-        n = np.zeros(len(chunk.words), np.int64)
-        n[counts.column("place").to_numpy()] = counts.column("total").to_numpy()
-        kinds = model.classes(chunk)
+    def score_part(part: Part, n: np.ndarray) -> pa.Table:
+        kinds = model.classes(part)
         in_class = np.zeros(len(n))
         rare = kinds >= len(model.shortlist)
-        tokens_of, words_of = within[:, chunk.kinds[rare]]
+        tokens_of, words_of = within[:, part.kinds[rare]]
         known = np.where(n[rare] > 0, n[rare] - discount, discount * words_of)
         in_class[rare] = np.log(np.where(tokens_of > 0, known, 1) / np.maximum(tokens_of, 1))
         base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        classes = kinds[chunk.tokens]
-        near, far = contexts(classes, chunk.lengths, start)
-        logs = near_score[near, classes] + far_score[far, classes] - normalisers[near, far] + in_class[chunk.tokens]
-        firsts = np.r_[0, np.cumsum(chunk.lengths)[:-1]]
+        classes = kinds[part.tokens]
+        near, far = contexts(classes, part.lengths, start)
+        logs = near_score[near, classes] + far_score[far, classes] - normalisers[near, far] + in_class[part.tokens]
+        firsts = np.r_[0, np.cumsum(part.lengths)[:-1]]
         return pa.table(
             {
-                "doc_id": chunk.doc_ids,
-                "held_out": ~chunk.training,
-                "n_tokens": chunk.lengths,
-                "n_known": np.add.reduceat((n > 0)[chunk.tokens].astype(np.int64), firsts),
+                "doc_id": part.doc_ids,
+                "held_out": ~part.training,
+                "n_tokens": part.lengths,
+                "n_known": np.add.reduceat((n > 0)[part.tokens].astype(np.int64), firsts),
                 "train_tokens": np.full(len(firsts), total, np.int64),
-                "base_score": np.add.reduceat(base[chunk.tokens], firsts),
+                "base_score": np.add.reduceat(base[part.tokens], firsts),
                 "score": np.add.reduceat(logs.astype(np.float64), firsts) / np.log(10),
             }
         )
 
+    def score(parts: pa.Table, counts: pa.Table) -> pa.Table:
+        found = [Part.of(parts, i) for i in range(parts.num_rows)]
+        return pa.concat_tables(score_part(*p) for p in totals_by_part(found, *(counts.column(c).to_numpy() for c in ("part", "place", "total"))))
+
     normalisers = model.normalisers()
     return score
 
@@ -244,12 +287,12 @@ def language_model_scores(
     training text every word is unknown.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("training"))
-    chunks = stored(texts.mapInArrow(_encode, _CHUNK), "encoded")
+    parts = stored(texts.mapInArrow(_encode, _PART), "encoded", _SMALL_ROW_GROUPS)
     of_word = Window.partitionBy("word")
-    counted = chunks.select("chunk", "doc_ids", "lengths", "training", "words", "kinds", "tokens").mapInArrow(_count, "word long, kind short, chunk long, place int, n long")
-    counts = counted.select("*", F.sum("n").over(of_word).alias("total"), (F.min("chunk").over(of_word) == F.col("chunk")).alias("one"))
-    counts = stored(counts.select("chunk", "place", "total", "kind", F.when(F.col("one"), F.col("word")).alias("word")), "counts")
-    words = counts.where("word is not null and total > 0")
+    counted = parts.mapInArrow(_count, "word long, kind short, part long, place int, n long")
+    counts = counted.select("*", F.sum("n").over(of_word).alias("total"), (F.min("part").over(of_word) == F.col("part")).alias("one")).where("total > 0")
+    counts = stored(counts.select("part", "place", "total", "kind", F.when(F.col("one"), F.col("word")).alias("word")), "counts")
+    words = counts.where("word is not null")
     top = [(int(r.word), r.total, r.kind) for r in words.orderBy(F.desc("total"), "word").limit(LARGEST_SHORTLIST).collect()]
     by_kind = words.groupBy("kind").agg(F.sum("total"), F.count("*"), F.expr("count_if(total = 1)"), F.expr("count_if(total = 2)")).collect()
     within = np.zeros((2, KINDS))
@@ -267,14 +310,15 @@ def language_model_scores(
     draw = lambda n: rng.normal(0, 0.1, (n, dimensions))
     model = Model(shortlist, draw(len(noise) + 1), draw(len(noise)), np.ones((2, dimensions)), np.log(noise), noise)
     for _ in range(passes):
-        trained = chunks.mapInArrow(_trainer(model, noises, batch_size, rate), "place int, value double, n long")
+        trained = parts.mapInArrow(_trainer(model, noises, batch_size, rate), "place int, value double, n long")
         rows = trained.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("place").toPandas()
         if len(rows):
             shapes = [p.shape for p in model.parameters()]
-            parts = np.split(rows["value"].to_numpy(), np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
-            model = Model(shortlist, *(p.reshape(s) for p, s in zip(parts, shapes)), noise)
+            values = np.split(rows["value"].to_numpy(), np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
+            model = Model(shortlist, *(p.reshape(s) for p, s in zip(values, shapes)), noise)
     discount = once / (once + 2 * twice) if twice else 0.5
-    scored = chunks.groupBy("chunk").cogroup(counts.select("chunk", "place", "total").groupBy("chunk"))
+    chunk = F.shiftright("part", _CHUNK_BITS).alias("chunk")
+    scored = parts.select("*", chunk).groupBy("chunk").cogroup(counts.select("part", "place", "total", chunk).groupBy("chunk"))
     return scored.applyInArrow(
         _scorer(model, within, discount, total, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",

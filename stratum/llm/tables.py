@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.session import scratch_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back, cutting its lineage."""
+def stored(df: DataFrame, purpose: str, options: dict | None = None) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back, cutting its lineage.
+
+    ``options`` are those of the Parquet writer.
+    """
     spark: SparkSession = df.sparkSession
     path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

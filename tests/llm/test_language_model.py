@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.llm.language_model import Model, contexts, language_model_scores
+from stratum.llm import language_model
+from stratum.llm.language_model import Model, Part, contexts, language_model_scores, totals_by_part
 from stratum.llm.queries import corpus_language_model
+from stratum.llm.tables import stored
 from tests.conftest import data_dir
 
 
@@ -66,3 +68,31 @@ def test_order_of_words_is_learnt(spark):
 def test_held_out_texts_are_likelier_than_under_single_words(spark, folder):
     got = corpus_language_model(spark, data_dir(folder)).where("held_out").collect()
     assert sum(r.score for r in got) > 0.9 * sum(r.base_score for r in got)
+
+
+def test_large_tables_are_kept_in_small_rows(spark, monkeypatch):
+    # Texts invented for the test; ten megabytes in one partition.
+    texts = [" ".join(f"w{(i * 37 + k) % 5000}" for k in range(1700)) for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = {}
+
+    def keep(df, purpose, *options):
+        kept[purpose] = stored(df, purpose, *options)
+        return kept[purpose]
+
+    monkeypatch.setattr(language_model, "stored", keep)
+    got = {r.doc_id: r for r in language_model_scores(docs, F.col("doc_id") % 10 == 0, passes=1).collect()}
+    assert kept["encoded"].agg(F.max(F.octet_length("tokens") + F.octet_length("words"))).first()[0] < 2 << 20
+    c = Counter(w for i, t in enumerate(texts) if i % 10 for w in [*t.split(), None])
+    total = sum(c.values())
+    want = lambda t: sum(math.log10((c[w] + 0.1) / (total + 0.1 * (len(c) + 1))) for w in [*t.split(), None])
+    assert len(got) == 1000 and all(got[i].base_score == pytest.approx(want(texts[i])) for i in (0, 1, 500, 999))
+
+
+def test_counts_return_to_chunks_read_by_two_tasks():
+    part = lambda number, words: Part(number, None, None, None, np.array(words, np.uint64), None, None)
+    parts = [part(18, [3, 5]), part(16, [2, 9]), part(17, [2, 3])]
+    # Parts 16 and 17 were counted together, part 18 alone.
+    first, place, total = np.array([18, 16, 16, 18, 16]), np.array([1, 0, 2, 0, 1]), np.array([50, 20, 90, 30, 30])
+    got = {p.number: n.tolist() for p, n in totals_by_part(parts, first, place, total)}
+    assert got == {16: [20, 90], 17: [20, 30], 18: [30, 50]}
