@@ -2,19 +2,32 @@
 
 Used to check that two ways of loading a layer (full against incremental, a refreshed
 mart against a full build) give the same rows.  Both sides are tagged, unioned and
-grouped by every column once: one shuffle, with partial aggregation on the map side,
-so a row repeated a million times travels as one row per task.  Grouping treats
-NULLs as equal, as a row comparison must.
+grouped once by a digest of every column: one shuffle of a few bytes a row instead of whole
+rows, with partial aggregation on the map side, so a row repeated a million times travels
+as one row per task.  NULLs count as equal, as in a row comparison they must.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.catalog import CURSOR
 
 _LEFT, _RIGHT = "__left_rows", "__right_rows"
+_NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+
+
+def row_digest(df: DataFrame, columns: list[str]) -> list[Column]:
+    """What tells rows apart: 128 bits over all flat columns, and nested columns as they are.
+
+    Even among a trillion different rows, the odds that any two share a digest are below one in 10**14.
+    """
+    nested = [c for c in columns if isinstance(df.schema[c].dataType, _NESTED)]
+    # Hashes pass over NULLs, so each value is followed by whether it is one.
+    values = [v for c in columns if c not in nested for v in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(0), *values).alias("__digest_0"), F.xxhash64(F.lit(1), *values).alias("__digest_1"), *nested]
 
 
 def compare_rows(left: DataFrame, right: DataFrame, left_name: str = "left", right_name: str = "right") -> DataFrame:
@@ -27,7 +40,7 @@ def compare_rows(left: DataFrame, right: DataFrame, left_name: str = "left", rig
     tagged = left.select(*cols, F.lit(1).alias(_LEFT), F.lit(0).alias(_RIGHT)).unionByName(
         right.select(*cols, F.lit(0).alias(_LEFT), F.lit(1).alias(_RIGHT))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum(_LEFT).alias(_LEFT), F.sum(_RIGHT).alias(_RIGHT))
+    per_row = tagged.groupBy(*row_digest(tagged, cols)).agg(F.sum(_LEFT).alias(_LEFT), F.sum(_RIGHT).alias(_RIGHT))
     zero = F.lit(0).cast("bigint")
     return per_row.agg(
         F.coalesce(F.sum(_LEFT), zero).alias(f"rows_{left_name}"),

@@ -216,7 +216,8 @@ def _check(df: DataFrame, path: str, existing: DataFrame | None, allow_new_colum
 def _writer(df: DataFrame, partition_by: Sequence[str], rebalance: bool):
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
-    w = df.write
+    # Row ids are random text, which only an entropy coder makes smaller.
+    w = df.write.option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w

@@ -27,3 +27,17 @@ def test_compare_rows_of_empty_sides_is_zero(spark):
     assert tuple(compare_rows(empty, empty).first()) == (0, 0, 0, 0)
     one = spark.createDataFrame([(1, None)], "k INT, v STRING")
     assert tuple(compare_rows(empty, one).first()) == (0, 1, 0, 1)
+
+
+def test_rows_that_differ_in_where_a_null_or_a_list_item_stands(spark):
+    schema = "a STRING, b STRING, c ARRAY<STRING>"
+    left = spark.createDataFrame([(None, "x", ["y"]), ("ab", "c", ["y", None])], schema)
+    right = spark.createDataFrame([("x", None, ["y"]), ("a", "bc", ["y", None]), ("ab", "c", [None, "y"])], schema)
+    assert tuple(compare_rows(left, right).first()) == (2, 3, 2, 3)
+    assert tuple(compare_rows(left, left).first()) == (2, 2, 0, 0)
+
+
+def test_only_digests_of_flat_rows_are_shuffled(spark):
+    rows = spark.createDataFrame(LEFT, "k INT, v STRING")
+    plan = compare_rows(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [__digest_0" in plan or "Aggregate [_groupingexpression" in plan
