@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pyarrow.dataset as ds
 import pytest
 
+from stratum.operators import deletions
 from stratum.operators.marks import read_mark
 from stratum.plans.layers import Lake, extract_incremental
 from stratum.sources.lake import SchemaConflict, append_table, is_widened, newest_partition, overwrite_table, read_table, replace_months
@@ -103,3 +105,26 @@ def test_files_that_are_no_lake_table_are_read_but_not_appended_to(spark):
     assert _ids(spark, path) == [(1, "2023-01")]
     with pytest.raises(ValueError, match="not written as loads"):
         append_table(rows, path)
+
+
+def test_tables_are_stored_with_entropy_coding(spark):
+    path = _folder()
+    overwrite_table(spark.createDataFrame([(1, "2023-01")], "id BIGINT, month_key STRING"), path)
+    files = list(ds.dataset(path, format="parquet", ignore_prefixes=[".", "_S", "_r"]).get_fragments())
+    assert {f.metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_marks_of_months_that_several_tasks_write(spark, monkeypatch):
+    monkeypatch.setattr(deletions, "ROWS_PER_TASK", 2)
+    path = _folder()
+    rows = [(k, v, f"2023-0{1 + v % 2}") for k in (1, 2, 3, 4, None) for v in range(3)]
+    overwrite_table(spark.createDataFrame([*rows, (2, 0, "2023-01")], "id BIGINT, v INT, month_key STRING"), path)
+
+    def marked(left: list[int]) -> list[tuple]:
+        deletions.mark_deleted(spark, path, spark.createDataFrame([(k,) for k in left], "id BIGINT"), ["id"], TS)
+        stored = read_table(spark, path)
+        assert stored.count() == 16
+        return sorted((r.id, r.v) for r in stored.where("deleted_at is not null").collect())
+
+    assert marked([1, 3]) == [(2, 0), (2, 0), (2, 1), (2, 2), (4, 0), (4, 1), (4, 2)]
+    assert marked([1, 2, 3]) == [(4, 0), (4, 1), (4, 2)]
