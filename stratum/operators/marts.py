@@ -46,6 +46,20 @@ HEADER = "sales_salesorderheader"
 DETAIL = "sales_salesorderdetail"
 BRIDGE = "sales_specialofferproduct"
 EMPLOYEE = "humanresources_employee"
+#: The columns of the order headers that marts read.
+HEADER_COLUMNS = (
+    "salesorderid",
+    "orderdate",
+    "duedate",
+    "customerid",
+    "salespersonid",
+    "territoryid",
+    "shiptoaddressid",
+    "shipmethodid",
+    "creditcardid",
+    "subtotal",
+    CURSOR,
+)
 ROUNDED = T.DecimalType(19, 0)
 DELAY_DAYS = 14
 #: Stands for a missing foreign key in silver tables; no dimension row has it.

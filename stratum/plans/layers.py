@@ -27,7 +27,7 @@ from stratum.functions.columns import newer_than, stamp_last_update, utc_wall_cl
 from stratum.operators.cleansing import cleanse, rule_for
 from stratum.operators.latest import latest_per_key
 from stratum.operators.marks import read_mark
-from stratum.operators.marts import CurrentTables, build_mart, mart
+from stratum.operators.marts import HEADER, HEADER_COLUMNS, CurrentTables, build_mart, mart
 from stratum.sources.lake import SchemaConflict, append_table, metrics_of, newest_partition, observed, overwrite_table, read_table
 
 LAYERS = ("landing", "bronze", "silver", "gold")
@@ -152,8 +152,8 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
     """Every silver table the marts read, growing ones reduced to current versions.
 
     A growing table read by several marts (the order headers feed six) is reduced
-    once (one shuffle on its key) and written as Parquet under ``folder``; the marts
-    then scan only the columns they need from that copy.  Writing, rather than
+    once (one shuffle on its key) and written as Parquet under ``folder``, the headers with
+    the columns that marts read; each mart then scans only those it needs.  Writing, rather than
     caching, keeps the result when executors are lost.  A growing table read by one
     mart stays a lazy reduction, so the largest table is not written an extra time,
     and so do the small fixed reference tables.
@@ -173,7 +173,8 @@ def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurre
         if not s.growing or count == 1:
             out[n] = latest_per_key(df, list(s.keys), s.cursor)
         else:
-            shared.append((n, latest_per_key(df, list(s.keys), s.cursor)))
+            needed = df.select(*HEADER_COLUMNS) if n == HEADER else df
+            shared.append((n, latest_per_key(needed, list(s.keys), s.cursor)))
 
     def write(item) -> tuple[str, DataFrame]:
         n, df = item

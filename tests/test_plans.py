@@ -77,6 +77,8 @@ def test_marts_on_shared_current_tables_do_not_reduce_the_headers_again(spark, c
     header_marts = [m for m in MARTS if m.fact == "sales_salesorderheader"]
     shared = layers.current_silver(spark, lake, header_marts, scratch_dir(spark, "plan-shared-current"))
 
+    assert "rowguid" not in shared["sales_salesorderheader"].columns
+
     def simple_plan(df) -> str:
         capsys.readouterr()
         df.explain()
