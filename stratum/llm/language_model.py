@@ -86,9 +86,14 @@ class Part:
         get = lambda name: row.column(name)[i]
         blob = lambda name, kind: np.frombuffer(get(name).as_py(), kind)
         return cls(
-            get("part").as_py(), get("doc_ids").values, get("lengths").values.to_numpy(), get("training").values.to_numpy(zero_copy_only=False),
-            blob("words", np.uint64), blob("kinds", np.uint8), blob("tokens", np.uint32),
-        )
+            get("part").as_py(),
+            get("doc_ids").values,
+            get("lengths").values.to_numpy(),
+            get("training").values.to_numpy(zero_copy_only=False),
+            blob("words", np.uint64),
+            blob("kinds", np.uint8),
+            blob("tokens", np.uint32),
+        )
 
     @property
     def trained_tokens(self) -> np.ndarray:
@@ -183,44 +188,51 @@ def contexts(classes: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.n
     return near, far
 
 
+def _events(model: Model, part: Part) -> list[np.ndarray]:
+    """Class before, class before that and class of each training token."""
+    classes = model.classes(part)[part.tokens]
+    trained = part.trained_tokens
+    return [x[trained].astype(np.uint16) for x in (*contexts(classes, part.lengths, len(model.bias)), classes)]
+
+
 def _trainer(model: Model, noises: int, batch_size: int, rate: float):
     """One pass over a task's parts; gives its parameters times its number of tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(TaskContext.get().partitionId())
-        start, size = len(model.bias), len(model.bias)
+        size = len(model.bias)
         own = Model(model.shortlist, *(p.astype(np.float32).copy() for p in model.parameters()), model.noise)
         squares = [np.full_like(p, 1e-2) for p in own.parameters()]
         log_noise = np.log(noises * model.noise).astype(np.float32)
         total = 0
-        for batch in batches:
-            for i in range(batch.num_rows):
-                texts = Part.of(batch, i)
-                classes = model.classes(texts)[texts.tokens]
-                near, far = contexts(classes, texts.lengths, start)
-                keep = rng.permutation(np.flatnonzero(texts.trained_tokens))
-                total += len(keep)
-                draws = rng.choice(size, (-(-len(keep) // batch_size), noises), p=model.noise)
-                for drawn, lo in zip(draws, range(0, len(keep), batch_size)):
-                    part = keep[lo : lo + batch_size]
-                    a, b, w = near[part], far[part], classes[part]
-                    near_row, far_row, target = own.context[a], own.context[b], own.target[w]
-                    hidden = near_row * own.weight[0] + far_row * own.weight[1]
-                    true = np.einsum("nd,nd->n", hidden, target) + own.bias[w] - log_noise[w]
-                    false = hidden @ own.target[drawn].T + own.bias[drawn] - log_noise[drawn]
-                    up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-                    down = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-                    # Sums over equal classes are products with sparse indicator rows, done by sorting.
-                    g_hidden = up[:, None] * target + down @ own.target[drawn]
-                    g_target = _sum_by(w, up[:, None] * hidden, size)
-                    np.add.at(g_target, drawn, down.T @ hidden)
-                    g_bias = np.bincount(w, up, size) + np.bincount(drawn, down.sum(axis=0), size)
-                    g_context = _sum_by(a, g_hidden * own.weight[0], size + 1) + _sum_by(b, g_hidden * own.weight[1], size + 1)
-                    g_weight = np.stack([np.einsum("nd,nd->d", g_hidden, x) for x in (near_row, far_row)])
-                    for p, s, g in zip(own.parameters(), squares, (g_context, g_target, g_weight, g_bias)):
-                        g = (g / len(part)).astype(np.float32)
-                        s += g * g
-                        p += rate * g / np.sqrt(s)
+        parts = (Part.of(batch, i) for batch in batches for i in range(batch.num_rows))
+        events = ((p.number, *_events(model, p)) for p in parts)
+        for _, chunk in groupby(events, lambda e: e[0] >> _CHUNK_BITS):
+            # Tokens are mixed across a whole chunk, so that its last texts do not weigh most.
+            near, far, classes = map(np.concatenate, list(zip(*chunk))[1:])
+            keep = rng.permutation(len(classes))
+            total += len(keep)
+            draws = rng.choice(size, (-(-len(keep) // batch_size), noises), p=model.noise)
+            for drawn, lo in zip(draws, range(0, len(keep), batch_size)):
+                part = keep[lo : lo + batch_size]
+                a, b, w = near[part], far[part], classes[part]
+                near_row, far_row, target = own.context[a], own.context[b], own.target[w]
+                hidden = near_row * own.weight[0] + far_row * own.weight[1]
+                true = np.einsum("nd,nd->n", hidden, target) + own.bias[w] - log_noise[w]
+                false = hidden @ own.target[drawn].T + own.bias[drawn] - log_noise[drawn]
+                up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
+                down = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
+                # Sums over equal classes are products with sparse indicator rows, done by sorting.
+                g_hidden = up[:, None] * target + down @ own.target[drawn]
+                g_target = _sum_by(w, up[:, None] * hidden, size)
+                np.add.at(g_target, drawn, down.T @ hidden)
+                g_bias = np.bincount(w, up, size) + np.bincount(drawn, down.sum(axis=0), size)
+                g_context = _sum_by(a, g_hidden * own.weight[0], size + 1) + _sum_by(b, g_hidden * own.weight[1], size + 1)
+                g_weight = np.stack([np.einsum("nd,nd->d", g_hidden, x) for x in (near_row, far_row)])
+                for p, s, g in zip(own.parameters(), squares, (g_context, g_target, g_weight, g_bias)):
+                    g = (g / len(part)).astype(np.float32)
+                    s += g * g
+                    p += rate * g / np.sqrt(s)
         if total:
             flat = np.concatenate([p.ravel() for p in own.parameters()]).astype(np.float64) * total
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat), pa.array(np.full(len(flat), total))], ["place", "value", "n"])
@@ -230,7 +242,7 @@ def _trainer(model: Model, noises: int, batch_size: int, rate: float):
 
 def _sum_by(group: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     # Numbers of 16 bits are sorted by counting.
-    order = np.argsort(group.astype(np.uint16), kind="stable")
+    order = np.argsort(group, kind="stable")
     group = group[order]
     at = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
     out = np.zeros((size, rows.shape[1]), np.float32)
