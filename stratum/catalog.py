@@ -12,6 +12,8 @@ from dataclasses import dataclass
 CURSOR = "modifieddate"
 MONTH_KEY = "month_key"
 LAST_UPDATE = "last_update"
+#: Random id of a source row, as text of 32 hexadecimal digits and four hyphens.
+ROW_ID = "rowguid"
 #: When a row's key was found missing from the source; only in tables that were checked for it.
 DELETED_AT = "deleted_at"
 

@@ -17,6 +17,8 @@ partitioned by ``month_key``, in both modes and in every layer.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratum.catalog import CURSOR, LAST_UPDATE, MONTH_KEY, spec
 from stratum.functions.columns import newer_than, stamp_last_update, utc_wall_clock, with_month_key
 from stratum.operators.cleansing import cleanse, rule_for
-from stratum.operators.latest import latest_per_key
+from stratum.operators.latest import current, latest_per_key
 from stratum.operators.marks import read_mark
 from stratum.operators.marts import HEADER, HEADER_COLUMNS, CurrentTables, build_mart, mart
 from stratum.sources.lake import SchemaConflict, append_table, metrics_of, newest_partition, observed, overwrite_table, read_table
@@ -149,44 +151,48 @@ def gold_full(
 
 
 def current_silver(spark: SparkSession, lake: Lake, marts, folder: str, concurrency: int = 8) -> CurrentTables:
-    """Every silver table the marts read, growing ones reduced to current versions.
+    """Every silver table the marts read, growing ones reduced to current versions (``current_tables``)."""
+    names = dict.fromkeys(n for m in marts for n in (*m.reads, *m.optional))
+    # A table that is missing fails the marts that read it, not the others.
+    stored = {n: df for n in names if (df := lake.read(spark, "silver", n)) is not None}
+    return current_tables(stored, marts, folder, concurrency)
 
-    A growing table read by several marts (the order headers feed six) is reduced
+
+def current_tables(tables: Mapping[str, DataFrame], marts, folder: str, concurrency: int = 8) -> CurrentTables:
+    """The cleansed tables that the marts read, growing ones reduced to current versions.
+
+    A growing table read by many marts (the order headers feed six) is reduced
     once (one shuffle on its key) and written as Parquet under ``folder``, the headers with
     the columns that marts read; each mart then scans only those it needs.  Writing, rather than
-    caching, keeps the result when executors are lost.  A growing table read by one
-    mart stays a lazy reduction, so the largest table is not written an extra time,
-    and so do the small fixed reference tables.
+    caching, keeps the result when executors are lost.  A growing table read by one or two
+    marts stays a lazy reduction: writing it would cost more than a second shuffle of the few
+    columns that a mart needs.  So do the small fixed reference tables.
     """
-    readers: dict[str, int] = {}
-    for m in marts:
-        present = [n for n in m.optional if lake.read(spark, "silver", n) is not None]
-        for n in (*m.reads, *present):
-            readers[n] = readers.get(n, 0) + 1
+    readers = Counter(n for m in marts for n in (*m.reads, *m.optional) if n in tables)
     out = CurrentTables()
     shared = []
     for n, count in readers.items():
-        df = lake.read(spark, "silver", n)
-        if df is None:
-            continue  # fails the marts that read it, not the others
-        s = spec(n)
-        if not s.growing or count == 1:
-            out[n] = latest_per_key(df, list(s.keys), s.cursor)
+        if not spec(n).growing or count <= 2:
+            out[n] = current(tables[n], n)
         else:
-            needed = df.select(*HEADER_COLUMNS) if n == HEADER else df
-            shared.append((n, latest_per_key(needed, list(s.keys), s.cursor)))
+            shared.append(n)
 
-    def write(item) -> tuple[str, DataFrame]:
-        n, df = item
-        path = f"{folder.rstrip('/')}/{n}"
-        overwrite_table(df, path, partition_by=(), check=False)
-        return n, read_table(spark, path)
+    def write(n: str) -> tuple[str, DataFrame]:
+        return n, write_current(tables[n], n, folder)
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency), thread_name_prefix="current-silver") as pool:
         out.update(pool.map(write, shared))
     return out
 
 
+def write_current(df: DataFrame, table: str, folder: str) -> DataFrame:
+    """Current versions of a silver table, written under ``folder`` for several readers."""
+    path = f"{folder.rstrip('/')}/{table}"
+    needed = df.select(*HEADER_COLUMNS) if table == HEADER else df
+    overwrite_table(current(needed, table), path, partition_by=(), check=False)
+    return read_table(df.sparkSession, path)
+
+
 # Incremental loads ---------------------------------------------------------------
 
 

@@ -20,7 +20,7 @@ from stratum.catalog import TABLE_NAMES
 from stratum.operators.marts import MARTS, mart
 from stratum.plans import layers
 from stratum.plans.layers import REPORT_SCHEMA, Lake, LoadReport
-from stratum.plans.refresh import refresh_mart
+from stratum.plans.refresh import Outdated, current_facts, find_outdated, refresh_mart
 from stratum.session import scratch_dir
 from stratum.sources.lake import remove_own_folder
 
@@ -93,14 +93,15 @@ def run_layers(
             ("landing", tables, lambda t: layers.extract_incremental(spark, source, lake, t, load_ts, lookback)),
             ("bronze", tables, lambda t: layers.bronze_incremental(spark, lake, t, load_ts, lookback)),
             ("silver", tables, lambda t: layers.silver_incremental(spark, lake, t, load_ts, lookback)),
-            ("gold", marts, lambda m: refresh_mart(spark, lake, m, load_ts)),
+            ("gold", marts, None),
         ]
     else:
         raise ValueError(f"unknown mode: {mode}")
     reports: list[LoadReport] = []
     for layer, names, load in steps:
         if load is None:
-            reports.extend(run_gold_full(spark, lake, names, load_ts, concurrency))
+            build = run_gold_refresh if mode == "refresh" else run_gold_full
+            reports.extend(build(spark, lake, names, load_ts, concurrency))
         else:
             reports.extend(run_tables(layer, names, load, concurrency))
     for r in reports:
@@ -130,6 +131,41 @@ def run_gold_full(
         remove_own_folder(spark, folder)
 
 
+def run_gold_refresh(
+    spark: SparkSession, lake: Lake, marts: Sequence[str], load_ts: dt.datetime, concurrency: int = DEFAULT_CONCURRENCY
+) -> list[LoadReport]:
+    """Refreshed gold layer: outdated months of every mart, from current facts that are prepared once.
+
+    Facts that several marts read are written to a scratch folder under the checkpoint root, removed
+    when the marts are written.  A mart whose outdated months cannot be found is reported as failed.
+    """
+    outdated: dict[str, Outdated | None] = {}
+
+    def find(name: str) -> LoadReport:
+        outdated[name] = find_outdated(spark, lake, name)
+        return LoadReport("gold", name, 0, None, "ok")
+
+    reports = {r.table_name: r for r in run_tables("gold", marts, find, concurrency)}
+    found = [m for m in marts if m in outdated]
+    folder = scratch_dir(spark, "current-facts")
+    try:
+        shared = {}
+        for fact in {mart(m).fact for m in found}:
+            months = [outdated[m].months for m in found if mart(m).fact == fact and outdated[m] and outdated[m].months]
+            if len(months) > 1:
+                shared[fact] = current_facts(spark, lake, fact, frozenset().union(*months), folder)
+        refreshed = run_tables(
+            "gold", found, lambda m: refresh_mart(spark, lake, m, load_ts, outdated[m], shared.get(mart(m).fact)), concurrency
+        )
+    except Exception as e:
+        log.exception("could not prepare current facts")
+        refreshed = [LoadReport("gold", m, 0, None, "failed", f"{type(e).__name__}: {e}") for m in found]
+    finally:
+        remove_own_folder(spark, folder)
+    reports.update((r.table_name, r) for r in refreshed)
+    return [reports[m] for m in marts]
+
+
 def run_layer(
     layer: str, names: Sequence[str], load: Callable[[str], LoadReport], concurrency: int = DEFAULT_CONCURRENCY
 ) -> list[LoadReport]:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.catalog import DELETED_AT, MONTH_KEY
+from stratum.catalog import DELETED_AT, MONTH_KEY, ROW_ID
 
 
 class SchemaConflict(ValueError):
@@ -117,13 +117,18 @@ def live_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return found
 
 
-def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) -> str | None:
-    """Greatest month that holds rows of the table, from the names of its folders alone.
+def stored_months(spark: SparkSession, path: str, column: str = MONTH_KEY) -> set[str]:
+    """Months that hold rows of the table, from the names of its folders alone.
 
-    Rows without a month, whose change time is null, do not count.  None when the table has no month.
+    Rows without a month, whose change time is null, do not count.
     """
     months = {unquote(m.removeprefix(f"{column}=")) for live in live_folders(spark, path).values() for m in live}
-    return max(months - {NO_MONTH, NULL_MONTH}, default=None)
+    return months - {NO_MONTH, NULL_MONTH}
+
+
+def newest_partition(spark: SparkSession, path: str, column: str = MONTH_KEY) -> str | None:
+    """Greatest month that holds rows of the table; None when it has no month."""
+    return max(stored_months(spark, path, column), default=None)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -213,9 +218,33 @@ def _check(df: DataFrame, path: str, existing: DataFrame | None, allow_new_colum
         raise SchemaConflict(f"schema conflict writing {path}: " + "; ".join(problems))
 
 
+_PACKED_ID = "__packed_row_id"
+
+
+def _rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows dealt out by the ``by`` columns.
+
+    Row ids, half of what an order line weighs, travel as 16 bytes instead of 36 characters;
+    ids that would not come back exactly as they were travel as text.
+    """
+    if ROW_ID not in df.columns or df.schema[ROW_ID].dataType != T.StringType():
+        return df.hint("rebalance", *by)
+    packed = F.unhex(F.replace(ROW_ID, F.lit("-")))
+    fits = F.coalesce(_id_text(packed) == F.col(ROW_ID), F.lit(False))
+    sent = df.withColumns({_PACKED_ID: F.when(fits, packed), ROW_ID: F.when(~fits, F.col(ROW_ID))})
+    restored = F.coalesce(_id_text(F.col(_PACKED_ID)), F.col(ROW_ID))
+    return sent.hint("rebalance", *by).withColumn(ROW_ID, restored).drop(_PACKED_ID)
+
+
+def _id_text(packed: Column) -> Column:
+    digits = F.lower(F.hex(packed))
+    first, *others = (F.substring(digits, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12)))
+    return F.concat(first, *(part for group in others for part in (F.lit("-"), group)))
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str], rebalance: bool):
     if partition_by and rebalance:
-        df = df.hint("rebalance", *partition_by)
+        df = _rebalanced(df, partition_by)
     # Row ids are random text, which only an entropy coder makes smaller.
     w = df.write.option("compression", "zstd")
     if partition_by:

@@ -103,3 +103,36 @@ def test_refresh_run_after_a_full_load_writes_nothing(spark, odd):
         ("landing", "no_new_rows"), ("bronze", "no_new_rows"), ("silver", "no_new_rows"), ("gold", "no_new_rows")
     }
     assert sum(r.rows_written for r in reports) == 0
+
+
+def test_marts_refreshed_together_reduce_the_order_headers_once(spark, odd, monkeypatch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stratum.operators.marts import HEADER, MARTS
+    from stratum.plans import refresh, runner
+    from stratum.plans.layers import Lake
+    from stratum.session import scratch_dir
+    from stratum.sources.source import ParquetSource, silver_from_source
+
+    class Earlier(ParquetSource):
+        def read(self, name):
+            return super().read(name).where(F.col("modifieddate") <= F.lit("2022-01-01").cast("timestamp_ntz"))
+
+    reduced = []
+
+    def current(df, table):
+        reduced.append(table)
+        return current_versions(df, table)
+
+    current_versions = refresh.current
+    lake = Lake(scratch_dir(spark, "test-refresh-together"))
+    runner.run_layers(spark, Earlier(spark, odd), lake, dt.datetime(2025, 1, 1), mode="full")
+    monkeypatch.setattr(refresh, "current", current)
+    monkeypatch.setattr("stratum.plans.layers.current", current)
+    runner.run_layers(spark, ParquetSource(spark, odd), lake, dt.datetime(2025, 1, 2), mode="refresh")
+    assert reduced.count(HEADER) == 1
+    for m in MARTS:
+        want = m.build(silver_from_source(spark, odd, m.reads))
+        assert_same_rows(lake.require(spark, "gold", m.name).select(*want.columns), [tuple(r) for r in want.collect()])

@@ -11,6 +11,7 @@ import pytest
 from stratum.operators import deletions
 from stratum.operators.marks import read_mark
 from stratum.plans.layers import Lake, extract_incremental
+from stratum.session import scratch_dir
 from stratum.sources.lake import SchemaConflict, append_table, is_widened, newest_partition, overwrite_table, read_table, replace_months
 
 TS = dt.datetime(2023, 1, 5)
@@ -128,3 +129,15 @@ def test_marks_of_months_that_several_tasks_write(spark, monkeypatch):
 
     assert marked([1, 3]) == [(2, 0), (2, 0), (2, 1), (2, 2), (4, 0), (4, 1), (4, 2)]
     assert marked([1, 2, 3]) == [(4, 0), (4, 1), (4, 2)]
+
+
+def test_row_ids_come_back_exactly_from_the_shuffle_by_month(spark):
+    # Ids made up for the test: a usual one, and texts that only look like one.
+    usual = "79e2329e-47e7-4b4d-98fc-ac625e51b86b"
+    ids = [usual, usual.upper(), usual.replace("-", ""), usual + "00", usual[:-1], "-" + usual, "zz", "0", "", None]
+    rows = spark.createDataFrame([(i, v, "2023-01") for i, v in enumerate(ids)], "id INT, rowguid STRING, month_key STRING")
+    path = scratch_dir(spark, "row-ids")
+    overwrite_table(rows, path)
+    stored = read_table(spark, path)
+    assert stored.columns == rows.columns
+    assert {r.id: r.rowguid for r in stored.collect()} == dict(enumerate(ids))

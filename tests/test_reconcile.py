@@ -41,3 +41,24 @@ def test_only_digests_of_flat_rows_are_shuffled(spark):
     rows = spark.createDataFrame(LEFT, "k INT, v STRING")
     plan = compare_rows(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [__digest_0" in plan or "Aggregate [_groupingexpression" in plan
+
+
+def test_only_rows_of_buckets_that_differ_are_shuffled(spark, capsys):
+    def shuffles_rows(left, right, differing: int) -> bool:
+        found = compare_rows(left, right)
+        assert tuple(found.collect()[0]) == (500, 500, differing, differing)
+        capsys.readouterr()
+        found.explain()
+        ran = capsys.readouterr().out.split("== Initial Plan ==")[0]
+        return "hashpartitioning(__digest_0" in ran
+
+    rows = spark.range(500).selectExpr("id", "id % 7 AS k")
+    assert not shuffles_rows(rows, rows.repartition(3, "k"), 0)
+    # The same keys in other rows: only the digests of whole rows tell them apart.
+    assert shuffles_rows(rows, rows.selectExpr("id", "IF(id = 70, 1, k) AS k"), 1)
+
+
+def test_rows_that_swap_their_repeats_differ(spark):
+    left = spark.createDataFrame([(1,), (1,), (2,), (2,), (3,)], "k INT")
+    right = spark.createDataFrame([(1,), (3,), (3,), (2,), (3,)], "k INT")
+    assert tuple(compare_rows(left, right).first()) == (5, 5, 2, 2)
